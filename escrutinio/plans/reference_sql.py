@@ -1,7 +1,304 @@
 """DuckDB statements of what some queries return, used to test the Spark jobs.
 
 Each statement reads the input tables as views named after them and states
-the result directly, without the Spark plan's structure.
+the result directly, without the Spark plan's structure. Shared building
+blocks (the cleaned station rows) are common table expressions.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+
+def _pad(col: str, width: int) -> str:
+    return (f"CASE WHEN length(trim({col})) < {width} THEN lpad(trim({col}), {width}, '0') "
+            f"ELSE trim({col}) END")
+
+
+def _int(col: str) -> str:
+    return f"CASE WHEN regexp_full_match(trim({col}), '[+-]?[0-9]+') THEN try_cast(trim({col}) AS BIGINT) END"
+
+
+def _norm(col: str) -> str:
+    return f"lower(trim(regexp_replace({col}, '\\s+', ' ', 'g')))"
+
+
+CLEAN_STATION_ROWS = f"""
+rows AS (
+  SELECT DISTINCT
+    trim(tipo_eleccion) AS tipo_eleccion, trim(anno) AS anno, trim(mes) AS mes,
+    {_pad('codigo_ccaa', 2)} AS codigo_ccaa, {_pad('codigo_provincia', 2)} AS codigo_provincia,
+    {_pad('codigo_municipio', 3)} AS codigo_municipio, {_pad('codigo_distrito', 2)} AS codigo_distrito,
+    {_pad('codigo_seccion', 4)} AS codigo_seccion, trim(codigo_mesa) AS codigo_mesa, municipio,
+    {_int('censo_ine')} AS censo_ine, {_int('votos_candidaturas')} AS votos_candidaturas,
+    {_int('votos_blancos')} AS votos_blancos, {_int('votos_nulos')} AS votos_nulos,
+    {_norm('siglas')} AS siglas, {_norm('denominacion')} AS denominacion, {_int('votos')} AS votos
+  FROM station_results
+),
+crows AS (SELECT *, coalesce(upper(trim(municipio)) = 'CERA', false) AS overseas FROM rows)"""
+
+STATION = ("tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio, "
+           "codigo_distrito, codigo_seccion, codigo_mesa")
+
+STATION_VOTES = f"""
+votes AS (
+  SELECT {STATION}, siglas, denominacion, CAST(sum(votos) AS BIGINT) AS votos, bool_or(overseas) AS overseas
+  FROM crows GROUP BY ALL
+)"""
+
+STATION_FIGURES = f"""
+st AS (
+  SELECT {STATION}, max(censo_ine) AS censo_ine, max(votos_candidaturas) AS cand,
+         max(votos_blancos) AS votos_blancos, max(votos_nulos) AS votos_nulos, bool_or(overseas) AS overseas
+  FROM crows GROUP BY {STATION}
+),
+stations AS (
+  SELECT {STATION}, censo_ine, cand + votos_blancos AS votos_validos,
+         censo_ine - (cand + votos_blancos) - votos_nulos AS abstenciones,
+         votos_blancos, votos_nulos, overseas FROM st
+)"""
+
+STATION_CLEAN_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}
+SELECT {STATION}, siglas, denominacion, votos, overseas FROM votes"""
+
+STATION_TURNOUT_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_FIGURES}
+SELECT * FROM stations"""
+
+_MEAS = ["censo_ine", "votos_validos", "abstenciones", "votos_blancos", "votos_nulos"]
+
+
+def _level_union(source: str, extra_keys: str, measures: list[str], final_abst_null: bool) -> str:
+    sums = ", ".join(f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS {m}" for m in measures)
+    ek = f", {extra_keys}" if extra_keys else ""
+    levels = [
+        ("seccion", "codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion",
+         "codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion"),
+        ("municipio", "codigo_ccaa, codigo_provincia, codigo_municipio, '99' AS codigo_distrito, '9999' AS codigo_seccion",
+         "codigo_ccaa, codigo_provincia, codigo_municipio"),
+        ("provincia", "codigo_ccaa, codigo_provincia, '999' AS codigo_municipio, '99' AS codigo_distrito, '9999' AS codigo_seccion",
+         "codigo_ccaa, codigo_provincia"),
+        ("ccaa", "codigo_ccaa, '99' AS codigo_provincia, '999' AS codigo_municipio, '99' AS codigo_distrito, '9999' AS codigo_seccion",
+         "codigo_ccaa"),
+    ]
+    parts = [f"SELECT tipo_eleccion, anno, mes, '{name}' AS nivel, {sel}{ek}, {sums} FROM {source} "
+             f"GROUP BY tipo_eleccion, anno, mes, {grp}{ek}" for name, sel, grp in levels]
+    body = "\nUNION ALL\n".join(parts)
+    if final_abst_null:
+        cols = ", ".join(m if m != "abstenciones" else
+                         "CASE WHEN abstenciones >= 0 THEN abstenciones END AS abstenciones" for m in measures)
+        return (f"SELECT tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio, "
+                f"codigo_distrito, codigo_seccion{ek}, {cols} FROM ({body})")
+    return body
+
+
+TURNOUT_ROLLUP_SQL = (f"WITH {CLEAN_STATION_ROWS}, {STATION_FIGURES}, "
+                      f"res AS (SELECT * FROM stations WHERE NOT overseas)\n"
+                      + _level_union("res", "", _MEAS, True))
+
+VOTES_ROLLUP_SQL = (f"WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, "
+                    f"res AS (SELECT * FROM votes WHERE NOT overseas)\n"
+                    + _level_union("res", "siglas, denominacion", ["votos"], False))
+
+OVERSEAS_TURNOUT_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_FIGURES}
+SELECT tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia,
+  {", ".join(f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS {m}" for m in _MEAS)}
+FROM stations WHERE overseas GROUP BY tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia"""
+
+RESIDUAL_PARTY_VOTES_SQL = f"""WITH {CLEAN_STATION_ROWS}
+SELECT {STATION}, max(votos_candidaturas) AS declared, CAST(coalesce(sum(votos), 0) AS BIGINT) AS listed,
+       max(votos_candidaturas) - CAST(coalesce(sum(votos), 0) AS BIGINT) AS residual
+FROM crows GROUP BY {STATION}"""
+
+STATION_GROUP_TOTALS_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {STATION_FIGURES},
+tot AS (SELECT {STATION}, CAST(sum(votos) AS BIGINT) AS party_total, bool_or(votos IS NULL) AS anynull
+        FROM votes GROUP BY {STATION})
+SELECT v.tipo_eleccion, v.anno, v.mes, v.codigo_ccaa, v.codigo_provincia, v.codigo_municipio, v.codigo_distrito,
+       v.codigo_seccion, v.codigo_mesa, v.siglas, v.denominacion, v.votos, t.party_total,
+       CASE WHEN NOT t.anynull THEN t.party_total END AS strict_total,
+       s.votos_validos - t.party_total AS blank_derived
+FROM votes v JOIN tot t USING ({STATION}) JOIN stations s USING ({STATION})"""
+
+LABEL_VARIANTS_SQL = f"""
+SELECT {_norm('siglas')} AS siglas, {_norm('denominacion')} AS denominacion,
+       count(DISTINCT (siglas, denominacion)) AS n_spellings, count(*) AS n_rows
+FROM station_results GROUP BY 1, 2 HAVING count(DISTINCT (siglas, denominacion)) > 1"""
+
+MUNICIPALITY_NAMES_SQL = f"""
+SELECT {_pad('codigo_provincia', 2)} AS codigo_provincia, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+       arg_max(trim(municipio), (loaded_at, trim(municipio))) AS municipio
+FROM station_results WHERE NOT coalesce(upper(trim(municipio)) = 'CERA', false) GROUP BY 1, 2"""
+
+PATH_FIELDS_SQL = r"""
+WITH p AS (SELECT DISTINCT source_file FROM station_results),
+m AS (SELECT source_file,
+  regexp_full_match(source_file, '^raw/([A-Za-z])([0-9]{4})([0-9]{2})/([^/]+)/mesas_([0-9]+)_([^/]*?)(_reenvio)?\.csv$') AS ok
+  FROM p)
+SELECT source_file,
+  CASE WHEN ok THEN regexp_extract(source_file, '^raw/([A-Za-z])', 1) END AS tipo_eleccion,
+  CASE WHEN ok THEN regexp_extract(source_file, '^raw/[A-Za-z]([0-9]{4})', 1) END AS anno,
+  CASE WHEN ok THEN regexp_extract(source_file, '^raw/[A-Za-z][0-9]{4}([0-9]{2})', 1) END AS mes,
+  CASE WHEN ok THEN regexp_extract(source_file, '^raw/[^/]+/([^/]+)/', 1) END AS codigo_ccaa,
+  CASE WHEN ok THEN regexp_extract(source_file, '/mesas_([0-9]+)_', 1) END AS codigo_provincia,
+  ok AND source_file LIKE '%\_reenvio.csv' ESCAPE '\' AS redelivered
+FROM m"""
+
+TURNOUT_RULE_CHECKS_SQL = f"""WITH f AS ({TURNOUT_ROLLUP_SQL.replace('WITH ', 'WITH ', 1)})
+SELECT 'negative_measure' AS rule, 'error' AS severity,
+  count(*) FILTER (WHERE censo_ine < 0 OR votos_validos < 0 OR abstenciones < 0 OR votos_blancos < 0 OR votos_nulos < 0) AS violations FROM f
+UNION ALL SELECT 'blank_over_valid', 'error', count(*) FILTER (WHERE votos_blancos > votos_validos) FROM f
+UNION ALL SELECT 'null_core', 'warning', count(*) FILTER (WHERE censo_ine IS NULL OR votos_validos IS NULL OR abstenciones IS NULL) FROM f
+UNION ALL SELECT 'over_electorate', 'warning', count(*) FILTER (WHERE abstenciones + votos_validos > censo_ine) FROM f
+UNION ALL SELECT 'spoiled_over_valid', 'warning', count(*) FILTER (WHERE votos_nulos > votos_validos) FROM f"""
+
+VOTES_RULE_CHECKS_SQL = f"""WITH f AS ({STATION_CLEAN_SQL})
+SELECT 'both_labels_null' AS rule, 'error' AS severity,
+  count(*) FILTER (WHERE siglas IS NULL AND denominacion IS NULL) AS violations FROM f
+UNION ALL SELECT 'negative_votes', 'error', count(*) FILTER (WHERE votos < 0) FROM f
+UNION ALL SELECT 'null_votes', 'warning', count(*) FILTER (WHERE votos IS NULL) FROM f"""
+
+CATALOGUE = f"""
+cat AS (SELECT row_number() OVER () AS ord, recode, agrupacion, {_norm('siglas')} AS siglas,
+               {_norm('denominacion')} AS denominacion FROM party_catalogue),
+fam0 AS (SELECT recode, arg_min_null(agrupacion, ord) AS agrupacion FROM cat WHERE recode IS NOT NULL GROUP BY recode),
+fams AS (SELECT row_number() OVER (ORDER BY f.recode) AS id, f.recode AS partido_recode,
+           coalesce(f.agrupacion, 'Otros') AS agrupacion, coalesce(c.bloque, 'Otros') AS bloque,
+           coalesce(c.color, '#808080') AS color, coalesce(c.color_pastel, '#D9D9D9') AS color_pastel,
+           coalesce(c.color_oscuro, '#595959') AS color_oscuro
+         FROM fam0 f LEFT JOIN party_colours c ON c.recode = f.recode),
+first_pairs AS (SELECT siglas, denominacion, arg_min_null(recode, ord) AS recode FROM cat GROUP BY siglas, denominacion),
+parties AS (SELECT row_number() OVER (ORDER BY p.recode, p.denominacion, p.siglas) AS id, f.id AS partido_recode_id,
+              p.siglas, p.denominacion, p.recode AS partido_recode
+            FROM first_pairs p LEFT JOIN fams f ON f.partido_recode = p.recode
+            WHERE p.siglas IS NOT NULL AND p.denominacion IS NOT NULL AND p.recode IS NOT NULL)"""
+
+PARTY_FAMILIES_DIMENSION_SQL = f"WITH {CATALOGUE} SELECT * FROM fams"
+PARTIES_DIMENSION_SQL = f"WITH {CATALOGUE} SELECT * FROM parties"
+
+FAMILY_VOTE_TOTALS_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {CATALOGUE}
+SELECT v.tipo_eleccion, v.anno, v.mes, p.partido_recode, CAST(coalesce(sum(v.votos), 0) AS BIGINT) AS votos
+FROM votes v JOIN parties p ON v.siglas IS NOT DISTINCT FROM p.siglas AND v.denominacion IS NOT DISTINCT FROM p.denominacion
+WHERE NOT v.overseas
+GROUP BY ALL ORDER BY v.anno, v.mes, v.tipo_eleccion, p.partido_recode"""
+
+UNMATCHED_PARTIES_REVIEW_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {CATALOGUE},
+pairs AS (SELECT DISTINCT siglas, denominacion FROM cat)
+SELECT tipo_eleccion, anno, mes, siglas, denominacion, CAST(coalesce(sum(votos), 0) AS BIGINT) AS votos,
+       count(DISTINCT ({STATION})) AS stations
+FROM votes v WHERE NOT EXISTS (SELECT 1 FROM pairs c WHERE c.siglas IS NOT DISTINCT FROM v.siglas
+                                AND c.denominacion IS NOT DISTINCT FROM v.denominacion)
+GROUP BY tipo_eleccion, anno, mes, siglas, denominacion"""
+
+TOP_UNMATCHED_PARTIES_SQL = f"""WITH u AS ({UNMATCHED_PARTIES_REVIEW_SQL}),
+t AS (SELECT siglas, denominacion, CAST(sum(votos) AS BIGINT) AS votos FROM u GROUP BY siglas, denominacion)
+SELECT CAST(row_number() OVER (ORDER BY votos DESC NULLS LAST, denominacion ASC NULLS LAST, siglas ASC NULLS LAST) AS INTEGER) AS rank,
+       siglas, denominacion, votos
+FROM t QUALIFY rank <= 20"""
+
+MERGE_PARTY_ROWS_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {CATALOGUE},
+known AS (SELECT id, siglas, denominacion FROM parties),
+totals AS (SELECT siglas, denominacion, coalesce(sum(votos), 0) AS votos FROM votes
+           WHERE siglas IS NOT NULL OR denominacion IS NOT NULL GROUP BY siglas, denominacion),
+new AS (SELECT t.* FROM totals t WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.siglas IS NOT DISTINCT FROM t.siglas
+                                                   AND k.denominacion IS NOT DISTINCT FROM t.denominacion)),
+ext AS (SELECT * FROM known UNION ALL
+        SELECT (SELECT coalesce(max(id), 0) FROM known)
+               + row_number() OVER (ORDER BY votos DESC, denominacion ASC NULLS LAST, siglas ASC NULLS LAST),
+               siglas, denominacion FROM new)
+SELECT v.tipo_eleccion, v.anno, v.mes, v.codigo_provincia, e.id AS partido_id,
+       CAST(coalesce(sum(v.votos), 0) AS BIGINT) AS votos, CAST(0 AS BIGINT) AS representantes
+FROM votes v JOIN ext e ON v.siglas IS NOT DISTINCT FROM e.siglas AND v.denominacion IS NOT DISTINCT FROM e.denominacion
+WHERE NOT v.overseas
+GROUP BY v.tipo_eleccion, v.anno, v.mes, v.codigo_provincia, e.id"""
+
+UNKNOWN_FAMILY_COLOURS_SQL = """
+WITH c AS (SELECT DISTINCT recode FROM party_catalogue WHERE recode IS NOT NULL),
+k AS (SELECT DISTINCT recode FROM party_colours)
+SELECT recode, 'catalogue_only' AS side FROM c WHERE recode NOT IN (SELECT recode FROM k)
+UNION ALL
+SELECT recode, 'colours_only' FROM k WHERE recode NOT IN (SELECT recode FROM c)"""
+
+COLOUR_AND_FAMILY_CHECKS_SQL = """
+SELECT 'bad_color' AS rule, 'error' AS severity,
+  count(*) FILTER (WHERE NOT coalesce(regexp_full_match(color, '#[0-9A-Fa-f]{6}'), false)) AS violations FROM party_colours
+UNION ALL SELECT 'bad_color_pastel', 'error',
+  count(*) FILTER (WHERE NOT coalesce(regexp_full_match(color_pastel, '#[0-9A-Fa-f]{6}'), false)) FROM party_colours
+UNION ALL SELECT 'bad_color_oscuro', 'error',
+  count(*) FILTER (WHERE NOT coalesce(regexp_full_match(color_oscuro, '#[0-9A-Fa-f]{6}'), false)) FROM party_colours
+UNION ALL SELECT 'empty_bloque', 'warning', count(*) FILTER (WHERE bloque IS NULL OR trim(bloque) = '') FROM party_colours"""
+
+CONSTITUENCY_ASSIGNMENT_SQL = f"""WITH {CLEAN_STATION_ROWS},
+munis AS (SELECT DISTINCT codigo_ccaa, codigo_provincia, codigo_municipio FROM crows WHERE NOT overseas),
+m AS (SELECT {_pad('codigo_provincia', 2)} AS codigo_provincia, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+             min(trim(codigo_circunscripcion)) AS circ
+      FROM constituency_map WHERE codigo_municipio IS NOT NULL
+        AND {_pad('codigo_municipio', 3)} NOT IN ('999', '990') GROUP BY 1, 2)
+SELECT u.codigo_ccaa, u.codigo_provincia, u.codigo_municipio, coalesce(m.circ, u.codigo_provincia) AS codigo_circunscripcion,
+       m.circ IS NOT NULL AS mapped
+FROM munis u LEFT JOIN m USING (codigo_provincia, codigo_municipio)"""
+
+DUPLICATE_KEY_CHECK_SQL = """
+WITH k AS (SELECT source_file, count(*) AS n FROM station_results
+           GROUP BY source_file, tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio,
+                    codigo_distrito, codigo_seccion, codigo_mesa, siglas, denominacion),
+f AS (SELECT source_file, CAST(sum(n - 1) AS BIGINT) AS within_file FROM k GROUP BY source_file),
+a AS (SELECT count(*) AS n FROM station_results
+      GROUP BY tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio,
+               codigo_distrito, codigo_seccion, codigo_mesa, siglas, denominacion)
+SELECT source_file, within_file, CAST(NULL AS BIGINT) AS across_files FROM f
+UNION ALL
+SELECT NULL, (SELECT CAST(sum(within_file) AS BIGINT) FROM f), (SELECT CAST(sum(n - 1) AS BIGINT) FROM a)"""
+
+ODD_SECTION_CODES_SQL = """
+WITH r AS (SELECT tipo_eleccion, anno, trim(codigo_ccaa) AS codigo_ccaa, trim(codigo_seccion) AS codigo_seccion
+           FROM station_results)
+SELECT 'bad_start' AS rule, tipo_eleccion, anno, codigo_ccaa, codigo_seccion, count(*) AS n_rows FROM r
+WHERE substr(codigo_seccion, 1, 1) NOT IN ('0', '9') GROUP BY ALL
+UNION ALL
+SELECT 'bad_end', tipo_eleccion, anno, codigo_ccaa, codigo_seccion, count(*) FROM r
+WHERE NOT regexp_full_match(right(codigo_seccion, 1), '[0-9]') GROUP BY ALL"""
+
+MANIFEST_RECONCILE_SQL = r"""
+WITH e AS (SELECT trim(regexp_replace(replace(key, '\', '/'), '^\./', '')) AS key, size FROM file_manifest),
+eg AS (SELECT key, count(*) AS n, min(size) AS size FROM e GROUP BY key),
+a AS (SELECT DISTINCT source_file AS key FROM station_results)
+SELECT key,
+  CASE WHEN key = '' OR key LIKE '%..%' THEN 'invalid_key' WHEN n > 1 THEN 'duplicate_key'
+       WHEN key NOT IN (SELECT key FROM a) THEN 'missing' ELSE 'ok' END AS status,
+  CASE WHEN n = 1 THEN size END AS size
+FROM eg
+UNION ALL
+SELECT key, 'unexpected', CAST(NULL AS BIGINT) FROM a WHERE key NOT IN (SELECT key FROM eg)"""
+
+COVERAGE_COUNTS_SQL = f"""WITH t AS ({TURNOUT_ROLLUP_SQL}), v AS ({VOTES_ROLLUP_SQL})
+SELECT 'turnout' AS fact, count(*) AS n_rows,
+  count(DISTINCT (tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion)) AS n_pairs,
+  count(DISTINCT (tipo_eleccion, anno, mes)) AS n_elections FROM t
+UNION ALL
+SELECT 'votes', count(*),
+  count(DISTINCT (tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion)),
+  count(DISTINCT (tipo_eleccion, anno, mes)) FROM v"""
+
+ORACLE_SQL: dict[str, str] = {
+    "station_clean": STATION_CLEAN_SQL,
+    "station_turnout": STATION_TURNOUT_SQL,
+    "turnout_rollup": TURNOUT_ROLLUP_SQL,
+    "run_national_feed": TURNOUT_ROLLUP_SQL,
+    "votes_rollup": VOTES_ROLLUP_SQL,
+    "overseas_turnout": OVERSEAS_TURNOUT_SQL,
+    "residual_party_votes": RESIDUAL_PARTY_VOTES_SQL,
+    "station_group_totals": STATION_GROUP_TOTALS_SQL,
+    "label_variants": LABEL_VARIANTS_SQL,
+    "municipality_names": MUNICIPALITY_NAMES_SQL,
+    "path_fields": PATH_FIELDS_SQL,
+    "turnout_rule_checks": TURNOUT_RULE_CHECKS_SQL,
+    "votes_rule_checks": VOTES_RULE_CHECKS_SQL,
+    "party_families_dimension": PARTY_FAMILIES_DIMENSION_SQL,
+    "parties_dimension": PARTIES_DIMENSION_SQL,
+    "family_vote_totals": FAMILY_VOTE_TOTALS_SQL,
+    "unmatched_parties_review": UNMATCHED_PARTIES_REVIEW_SQL,
+    "top_unmatched_parties": TOP_UNMATCHED_PARTIES_SQL,
+    "merge_party_rows": MERGE_PARTY_ROWS_SQL,
+    "unknown_family_colours": UNKNOWN_FAMILY_COLOURS_SQL,
+    "colour_and_family_checks": COLOUR_AND_FAMILY_CHECKS_SQL,
+    "constituency_assignment": CONSTITUENCY_ASSIGNMENT_SQL,
+    "duplicate_key_check": DUPLICATE_KEY_CHECK_SQL,
+    "odd_section_codes": ODD_SECTION_CODES_SQL,
+    "manifest_reconcile": MANIFEST_RECONCILE_SQL,
+    "coverage_counts": COVERAGE_COUNTS_SQL,
+}
