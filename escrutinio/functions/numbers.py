@@ -17,7 +17,7 @@ def parse_int(c) -> Column:
 
 
 # Digits grouped by '.' with an optional ',' decimal part, plain digits, or a comma decimal.
-LOCALE_NUMBER_PATTERN = r"^[+-]?([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$|^[+-]?,[0-9]+$"
+LOCALE_NUMBER_PATTERN = r"^([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?$|^,[0-9]+$"
 
 
 def parse_locale_number(c) -> Column:

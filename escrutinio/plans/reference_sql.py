@@ -302,3 +302,66 @@ ORACLE_SQL: dict[str, str] = {
     "manifest_reconcile": MANIFEST_RECONCILE_SQL,
     "coverage_counts": COVERAGE_COUNTS_SQL,
 }
+
+
+def _pad5(col: str) -> str:
+    return _pad(col, 5)
+
+
+SPLIT_INE_CODE_SQL = f"""
+SELECT codigo_ine,
+  CASE WHEN length({_pad5('codigo_ine')}) = 5 THEN substr({_pad5('codigo_ine')}, 1, 2) END AS codigo_provincia,
+  CASE WHEN length({_pad5('codigo_ine')}) = 5 THEN substr({_pad5('codigo_ine')}, 3, 3) END AS codigo_municipio
+FROM (SELECT DISTINCT codigo_ine FROM municipal_counts)"""
+
+MUNICIPAL_ROWS = f"""
+mrows AS (
+  SELECT ano,
+    CASE WHEN length({_pad5('codigo_ine')}) = 5 THEN substr({_pad5('codigo_ine')}, 1, 2) END AS codigo_provincia,
+    CASE WHEN length({_pad5('codigo_ine')}) = 5 THEN substr({_pad5('codigo_ine')}, 3, 3) END AS codigo_municipio,
+    trim(partido) AS partido, {_int('votos')} AS votos
+  FROM (SELECT DISTINCT * FROM municipal_counts)
+)"""
+
+PSEUDO_PARTY_MEASURES_SQL = f"""WITH {MUNICIPAL_ROWS},
+agg AS (SELECT ano, codigo_provincia, codigo_municipio,
+          sum(votos) FILTER (WHERE upper(partido) = 'CENSO') AS censo_ine,
+          sum(votos) FILTER (WHERE upper(partido) NOT IN ('CENSO', 'ABSTEN')) AS votos_validos,
+          sum(votos) FILTER (WHERE upper(partido) = 'ABSTEN') AS absten,
+          count(*) FILTER (WHERE upper(partido) = 'ABSTEN') AS n_absten
+        FROM mrows GROUP BY ALL)
+SELECT ano, codigo_provincia, codigo_municipio, CAST(censo_ine AS BIGINT) AS censo_ine,
+  CAST(votos_validos AS BIGINT) AS votos_validos,
+  CAST(CASE WHEN censo_ine IS NULL THEN NULL WHEN n_absten > 0 THEN absten ELSE censo_ine - votos_validos END AS BIGINT)
+    AS abstenciones,
+  CAST(NULL AS BIGINT) AS votos_blancos, CAST(NULL AS BIGINT) AS votos_nulos
+FROM agg"""
+
+ROLLUP_KEEP_UNKNOWN_SQL = f"""WITH m AS ({PSEUDO_PARTY_MEASURES_SQL})
+SELECT ano, codigo_provincia, CAST(sum(censo_ine) AS BIGINT) AS censo_ine,
+  CAST(sum(votos_validos) AS BIGINT) AS votos_validos, CAST(sum(abstenciones) AS BIGINT) AS abstenciones,
+  CAST(sum(votos_blancos) AS BIGINT) AS votos_blancos, CAST(sum(votos_nulos) AS BIGINT) AS votos_nulos
+FROM m GROUP BY ano, codigo_provincia"""
+
+RUN_PSEUDO_PARTY_FEED_SQL = f"""WITH {MUNICIPAL_ROWS},
+p AS (SELECT ano, codigo_provincia, codigo_municipio, upper(partido) AS siglas, votos FROM mrows
+      WHERE upper(partido) NOT IN ('CENSO', 'ABSTEN'))
+SELECT ano, 'municipio' AS nivel, codigo_provincia, codigo_municipio, siglas, CAST(sum(votos) AS BIGINT) AS votos
+FROM p GROUP BY ano, codigo_provincia, codigo_municipio, siglas
+UNION ALL
+SELECT ano, 'provincia', codigo_provincia, '999', siglas, CAST(sum(votos) AS BIGINT)
+FROM p GROUP BY ano, codigo_provincia, siglas"""
+
+LOCALE_NUMBER_PARSE_SQL = r"""
+WITH c AS (SELECT *, trim(value) AS t FROM sheet_cells),
+n AS (SELECT *, CASE WHEN regexp_full_match(t, '([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?|,[0-9]+')
+                     THEN CAST(replace(replace(t, '.', ''), ',', '.') AS DOUBLE) END AS number FROM c)
+SELECT file_path, sheet, row_no, col_no, value, number, CAST(trunc(number) AS BIGINT) AS as_integer FROM n"""
+
+ORACLE_SQL.update({
+    "split_ine_code": SPLIT_INE_CODE_SQL,
+    "pseudo_party_measures": PSEUDO_PARTY_MEASURES_SQL,
+    "rollup_keep_unknown": ROLLUP_KEEP_UNKNOWN_SQL,
+    "run_pseudo_party_feed": RUN_PSEUDO_PARTY_FEED_SQL,
+    "locale_number_parse": LOCALE_NUMBER_PARSE_SQL,
+})
