@@ -35,14 +35,22 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
-              start: int | Column = 1) -> DataFrame:
+              start: int | Column = 1, reuse_input: bool = False) -> DataFrame:
     """Number rows ``start .. start+n-1`` by a total ``order``.
 
     The rows are range-partitioned and sorted by ``order``; each partition
     numbers its rows locally and adds the row count of all earlier
     partitions. Only the per-partition counts (one row per partition) are
     combined in one place, so no task sees the whole table.
+
+    Range partitioning samples its input in a separate job. With
+    ``reuse_input`` the input is first written to the checkpoint folder, so
+    an expensive upstream plan runs once instead of once per job.
     """
+    if reuse_input:
+        from ..session import checkpoint_dir
+        checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = df.repartitionByRange(*order_cols).withColumn("__p", F.spark_partition_id())
     local = ranged.withColumn(

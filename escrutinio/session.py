@@ -9,7 +9,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "escrutinio",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  checkpoint: str | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     Adaptive execution stays on so that joins against small dimensions turn
@@ -29,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "escrutinio",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,16 +42,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
     is. Only when it is unset (a local session) does this create a fresh
-    private folder and register it.
+    private folder and register it with the context.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="escrutinio-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+        sc.setCheckpointDir(configured)
+    else:
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="escrutinio-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def table_path(root: str, name: str) -> str:
