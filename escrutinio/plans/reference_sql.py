@@ -365,3 +365,119 @@ ORACLE_SQL.update({
     "run_pseudo_party_feed": RUN_PSEUDO_PARTY_FEED_SQL,
     "locale_number_parse": LOCALE_NUMBER_PARSE_SQL,
 })
+
+_MONTHS = ("['enero','febrero','marzo','abril','mayo','junio','julio','agosto','septiembre',"
+           "'octubre','noviembre','diciembre']")
+
+SPANISH_DATE_PARSE_SQL = f"""
+WITH c AS (SELECT *, lower(trim(regexp_replace(fecha, '\\s+', ' ', 'g'))) AS t FROM election_calendar),
+p AS (SELECT *, regexp_extract(t, '^([0-9]{{1,2}}) de ([a-z]+) de ([0-9]{{4}})$', ['d', 'm', 'y']) AS x FROM c)
+SELECT tipo_eleccion, ccaa, fecha,
+  CASE WHEN regexp_full_match(t, '[0-9]{{1,2}} de [a-z]+ de [0-9]{{4}}')
+       THEN try_cast(try_strptime(x.y || '-' ||
+            CAST(CASE WHEN x.m = 'setiembre' THEN 9 ELSE list_position({_MONTHS}, x.m) END AS VARCHAR)
+            || '-' || x.d, '%Y-%m-%d') AS DATE) END AS fecha_parsed
+FROM p"""
+
+_REGION_CASE = """CASE translate(lower(trim(regexp_replace(ccaa, '\\s+', ' ', 'g'))), 'áéíóúàèìòùäëïöü', 'aeiouaeiouaeiou')
+  WHEN 'nacional' THEN '99' WHEN 'andalucia' THEN '01' WHEN 'aragon' THEN '02' WHEN 'asturias' THEN '03'
+  WHEN 'illes balears' THEN '04' WHEN 'canarias' THEN '05' WHEN 'cantabria' THEN '06'
+  WHEN 'castilla y leon' THEN '07' WHEN 'castilla-la mancha' THEN '08' WHEN 'catalunya' THEN '09'
+  WHEN 'comunitat valenciana' THEN '10' WHEN 'extremadura' THEN '11' WHEN 'galicia' THEN '12'
+  WHEN 'comunidad de madrid' THEN '13' WHEN 'region de murcia' THEN '14' WHEN 'navarra' THEN '15'
+  WHEN 'pais vasco' THEN '16' WHEN 'la rioja' THEN '17' END"""
+
+_TYPE_CASE = """CASE translate(lower(trim(tipo_eleccion)), 'áéíóú', 'aeiou')
+  WHEN 'generales' THEN 'G' WHEN 'autonomicas' THEN 'A' WHEN 'municipales' THEN 'L' WHEN 'europeas' THEN 'E' END"""
+
+ELECTIONS_DIMENSION_SQL = f"""WITH d AS ({SPANISH_DATE_PARSE_SQL}),
+e AS (SELECT DISTINCT {_TYPE_CASE} AS tipo_eleccion, {_REGION_CASE} AS codigo_ccaa, fecha_parsed AS fecha
+      FROM d WHERE fecha_parsed IS NOT NULL AND fecha_parsed <> DATE '2020-04-05')
+SELECT CAST(row_number() OVER (ORDER BY fecha, tipo_eleccion, codigo_ccaa) AS BIGINT) AS id, tipo_eleccion,
+  strftime(fecha, '%Y') AS year, strftime(fecha, '%m') AS mes, strftime(fecha, '%d') AS dia, codigo_ccaa, fecha,
+  CAST(1 AS SMALLINT) AS numero_vuelta
+FROM e"""
+
+LATEST_ELECTION_PER_REGION_SQL = f"""WITH e AS ({ELECTIONS_DIMENSION_SQL})
+SELECT codigo_ccaa, max(id) AS eleccion_id, arg_max(fecha, id) AS fecha FROM e WHERE tipo_eleccion = 'A'
+GROUP BY codigo_ccaa"""
+
+COVERAGE_MATRIX_SQL = f"""WITH e AS ({ELECTIONS_DIMENSION_SQL}),
+s AS (SELECT DISTINCT tipo_eleccion, codigo_ccaa FROM e), y AS (SELECT DISTINCT year FROM e)
+SELECT s.tipo_eleccion, s.codigo_ccaa, y.year, count(e.id) AS n_elections
+FROM s CROSS JOIN y LEFT JOIN e ON e.tipo_eleccion = s.tipo_eleccion AND e.codigo_ccaa = s.codigo_ccaa
+  AND e.year = y.year
+GROUP BY ALL"""
+
+SEAT_SHEET_SUMMARY_SQL = f"""
+WITH s AS (SELECT DISTINCT trim(sheet) AS sheet, trim(tipo_eleccion) AS tipo_eleccion, trim(year) AS year,
+             trim(mes) AS mes, {_pad('codigo_ccaa', 2)} AS codigo_ccaa, {_pad('codigo_provincia', 2)} AS codigo_provincia,
+             trim(codigo_circunscripcion) AS codigo_circunscripcion, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+             {_norm('siglas')} AS siglas, {_norm('denominacion')} AS denominacion, nrepresentantes, representantes
+           FROM seat_sheets)
+SELECT sheet, tipo_eleccion, year, mes, codigo_provincia, codigo_circunscripcion, codigo_municipio,
+  max(nrepresentantes) FILTER (WHERE nrepresentantes > 0) AS seats_available,
+  CAST(sum(representantes) AS BIGINT) AS seats_won,
+  count(DISTINCT nrepresentantes) FILTER (WHERE nrepresentantes > 0) > 1 AS conflicting
+FROM s GROUP BY sheet, tipo_eleccion, year, mes, codigo_provincia, codigo_circunscripcion, codigo_municipio"""
+
+INFO_VOTES_COVERAGE_SQL = f"""WITH t AS ({TURNOUT_ROLLUP_SQL}), v AS ({VOTES_ROLLUP_SQL}),
+tk AS (SELECT DISTINCT tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio,
+         codigo_distrito, codigo_seccion FROM t),
+vk AS (SELECT DISTINCT tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio,
+         codigo_distrito, codigo_seccion FROM v)
+SELECT *, 'turnout_only' AS side FROM (SELECT * FROM tk EXCEPT SELECT * FROM vk)
+UNION ALL
+SELECT *, 'votes_only' FROM (SELECT * FROM vk EXCEPT SELECT * FROM tk)"""
+
+REDELIVERED_FILES_SQL = r"""
+WITH r AS (SELECT *, regexp_replace(source_file, '_reenvio\.csv$', '.csv') AS file_identity FROM station_results),
+c AS (SELECT file_identity, count(DISTINCT source_file) AS copies, min(loaded_at) AS first_loaded,
+             max(loaded_at) AS last_loaded FROM r GROUP BY file_identity HAVING count(DISTINCT source_file) > 1),
+per AS (SELECT file_identity, source_file, tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio,
+          codigo_distrito, codigo_seccion, codigo_mesa, municipio, censo_ine, votos_candidaturas, votos_blancos,
+          votos_nulos, siglas, denominacion, votos, count(*) AS n
+        FROM r WHERE file_identity IN (SELECT file_identity FROM c) GROUP BY ALL),
+rowz AS (SELECT file_identity, count(*) AS in_copies, min(n) AS lo, max(n) AS hi FROM per
+         GROUP BY file_identity, tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio,
+          codigo_distrito, codigo_seccion, codigo_mesa, municipio, censo_ine, votos_candidaturas, votos_blancos,
+          votos_nulos, siglas, denominacion, votos)
+SELECT c.file_identity, c.copies, c.first_loaded, c.last_loaded,
+  coalesce(bool_or(rowz.in_copies < c.copies OR rowz.lo <> rowz.hi), false) AS changed
+FROM c LEFT JOIN rowz USING (file_identity) GROUP BY ALL"""
+
+CONSTITUENCY_ROLLUP_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_FIGURES},
+mu AS (SELECT tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio,
+         {", ".join(f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS {m}" for m in _MEAS)}
+       FROM stations WHERE NOT overseas GROUP BY ALL),
+mu2 AS (SELECT * REPLACE (CASE WHEN abstenciones >= 0 THEN abstenciones END AS abstenciones) FROM mu),
+m AS (SELECT {_pad('codigo_provincia', 2)} AS codigo_provincia, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+             min(trim(codigo_circunscripcion)) AS codigo_circunscripcion
+      FROM constituency_map WHERE codigo_municipio IS NOT NULL
+        AND {_pad('codigo_municipio', 3)} NOT IN ('999', '990') GROUP BY 1, 2),
+c AS (SELECT tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_circunscripcion,
+        {", ".join(f"CAST(coalesce(sum({m}), 0) AS BIGINT) AS {m}" for m in _MEAS)}
+      FROM mu2 JOIN m USING (codigo_provincia, codigo_municipio) GROUP BY ALL)
+SELECT * REPLACE (CASE WHEN abstenciones >= 0 THEN abstenciones END AS abstenciones) FROM c"""
+
+SPLIT_PARTY_LABEL_SQL = """
+WITH b AS (SELECT url, fetched_at, response_id, body FROM api_responses
+           WHERE http_status = 200 AND json_valid(body) AND json_extract(body, '$.idescrutinio') IS NOT NULL),
+l AS (SELECT arg_max(body, (fetched_at, response_id)) AS body FROM b GROUP BY url),
+c AS (SELECT DISTINCT unnest(json_extract_string(body, '$.votos[*].conjunto')) AS conjunto FROM l)
+SELECT conjunto,
+  CASE WHEN strpos(conjunto, ' - ') > 0 THEN trim(substr(conjunto, 1, strpos(conjunto, ' - ') - 1)) ELSE trim(conjunto) END AS siglas,
+  CASE WHEN strpos(conjunto, ' - ') > 0 THEN trim(substr(conjunto, strpos(conjunto, ' - ') + 3)) ELSE '' END AS denominacion
+FROM c"""
+
+ORACLE_SQL.update({
+    "spanish_date_parse": SPANISH_DATE_PARSE_SQL,
+    "elections_dimension": ELECTIONS_DIMENSION_SQL,
+    "latest_election_per_region": LATEST_ELECTION_PER_REGION_SQL,
+    "coverage_matrix": COVERAGE_MATRIX_SQL,
+    "seat_sheet_summary": SEAT_SHEET_SUMMARY_SQL,
+    "info_votes_coverage": INFO_VOTES_COVERAGE_SQL,
+    "redelivered_files": REDELIVERED_FILES_SQL,
+    "constituency_rollup": CONSTITUENCY_ROLLUP_SQL,
+    "split_party_label": SPLIT_PARTY_LABEL_SQL,
+})
