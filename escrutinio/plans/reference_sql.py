@@ -481,3 +481,120 @@ ORACLE_SQL.update({
     "constituency_rollup": CONSTITUENCY_ROLLUP_SQL,
     "split_party_label": SPLIT_PARTY_LABEL_SQL,
 })
+
+_CODES5 = "codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion"
+
+INCIDENT_DETECTION_SQL = f"""WITH t AS ({TURNOUT_ROLLUP_SQL}),
+hits AS (
+  SELECT 'over_electorate' AS rule, *, abstenciones + votos_validos - censo_ine AS score FROM t
+    WHERE abstenciones + votos_validos > censo_ine
+  UNION ALL SELECT 'spoiled_over_valid', *, votos_nulos - votos_validos FROM t WHERE votos_nulos > votos_validos
+  UNION ALL SELECT 'blank_over_valid', *, votos_blancos - votos_validos FROM t WHERE votos_blancos > votos_validos
+  UNION ALL SELECT 'null_electorate', *, 0 FROM t WHERE censo_ine IS NULL
+  UNION ALL SELECT 'null_valid', *, 0 FROM t WHERE votos_validos IS NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY rule, tipo_eleccion, anno, mes
+                                        ORDER BY score DESC, {_CODES5}) AS rk FROM hits)
+SELECT rule, tipo_eleccion, anno, mes, count(*) AS n_casos,
+  string_agg(DISTINCT nivel, ' / ' ORDER BY nivel) AS niveles,
+  max(concat_ws('-', {_CODES5})) FILTER (WHERE rk = 1) AS worst_codes
+FROM ranked GROUP BY rule, tipo_eleccion, anno, mes"""
+
+PENDING_LOADS_SQL = f"""WITH {CLEAN_STATION_ROWS}, e AS ({ELECTIONS_DIMENSION_SQL}),
+span AS (SELECT min(anno) AS lo, max(anno) AS hi FROM crows),
+prov AS (SELECT DISTINCT codigo_provincia FROM crows WHERE codigo_provincia IS NOT NULL),
+expected AS (SELECT DISTINCT e.tipo_eleccion, e.year AS anno, e.mes, prov.codigo_provincia FROM e, span, prov
+             WHERE e.tipo_eleccion IN ('G', 'L', 'E') AND e.year BETWEEN span.lo AND span.hi),
+loaded AS (SELECT DISTINCT tipo_eleccion, anno, mes, codigo_provincia FROM crows WHERE NOT overseas)
+SELECT * FROM expected EXCEPT SELECT * FROM loaded"""
+
+TERRITORIES = f"""
+sec AS (SELECT DISTINCT {_CODES5} FROM crows WHERE NOT overseas),
+mapping AS (SELECT {_pad('codigo_provincia', 2)} AS codigo_provincia, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+                   min(trim(codigo_circunscripcion)) AS circ
+            FROM constituency_map WHERE codigo_municipio IS NOT NULL
+              AND {_pad('codigo_municipio', 3)} NOT IN ('999', '990') GROUP BY 1, 2),
+sec2 AS (SELECT s.*, coalesce(m.circ, s.codigo_provincia) AS codigo_circunscripcion, m.circ IS NOT NULL AS mapped
+         FROM sec s LEFT JOIN mapping m USING (codigo_provincia, codigo_municipio)),
+terr AS (
+  SELECT 'seccion' AS tipo, codigo_ccaa, codigo_provincia, codigo_circunscripcion, codigo_municipio,
+         codigo_distrito, codigo_seccion, mapped FROM sec2
+  UNION SELECT 'distrito', codigo_ccaa, codigo_provincia, codigo_circunscripcion, codigo_municipio,
+         codigo_distrito, '9999', mapped FROM sec2
+  UNION SELECT 'municipio', codigo_ccaa, codigo_provincia, codigo_circunscripcion, codigo_municipio,
+         '99', '9999', mapped FROM sec2
+  UNION SELECT 'provincia', codigo_ccaa, codigo_provincia, '99', '999', '99', '9999', false FROM sec2
+  UNION SELECT 'ccaa', codigo_ccaa, '99', '99', '999', '99', '9999', false FROM sec2
+  UNION SELECT 'circunscripcion', {_pad('codigo_ccaa', 2)}, {_pad('codigo_provincia', 2)}, trim(codigo_circunscripcion),
+         '999', '99', '9999', false FROM constituency_map WHERE codigo_municipio IS NULL),
+parents AS (
+  SELECT *, CASE tipo WHEN 'seccion' THEN 'distrito' WHEN 'distrito' THEN 'municipio'
+                 WHEN 'municipio' THEN CASE WHEN mapped THEN 'circunscripcion' ELSE 'provincia' END
+                 WHEN 'circunscripcion' THEN CASE WHEN codigo_provincia = '99' THEN 'ccaa' ELSE 'provincia' END
+                 WHEN 'provincia' THEN 'ccaa' END AS parent_tipo
+  FROM terr),
+parent_codes AS (
+  SELECT tipo, codigo_ccaa, codigo_provincia, codigo_circunscripcion, codigo_municipio, codigo_distrito,
+    codigo_seccion, parent_tipo,
+    CASE WHEN parent_tipo = 'ccaa' THEN '99' WHEN parent_tipo IS NOT NULL THEN codigo_provincia END
+      AS parent_codigo_provincia,
+    CASE WHEN parent_tipo IN ('distrito', 'municipio', 'circunscripcion') THEN codigo_circunscripcion
+         WHEN parent_tipo IS NOT NULL THEN '99' END AS parent_codigo_circunscripcion,
+    CASE WHEN parent_tipo IN ('distrito', 'municipio') THEN codigo_municipio
+         WHEN parent_tipo IS NOT NULL THEN '999' END AS parent_codigo_municipio,
+    CASE WHEN parent_tipo = 'distrito' THEN codigo_distrito WHEN parent_tipo IS NOT NULL THEN '99' END
+      AS parent_codigo_distrito
+  FROM parents)"""
+
+TERRITORY_PARENTS_SQL = f"""WITH {CLEAN_STATION_ROWS}, {TERRITORIES}
+SELECT * FROM parent_codes"""
+
+ANCESTOR_CLOSURE_SQL = f"""WITH RECURSIVE {CLEAN_STATION_ROWS}, {TERRITORIES},
+edges AS (
+  SELECT tipo, codigo_ccaa || codigo_provincia || codigo_municipio || codigo_distrito || codigo_seccion
+           AS codigo_completo, codigo_circunscripcion, parent_tipo AS ancestor_tipo,
+         codigo_ccaa || parent_codigo_provincia || parent_codigo_municipio || parent_codigo_distrito || '9999'
+           AS ancestor_codigo_completo, parent_codigo_circunscripcion AS ancestor_codigo_circunscripcion
+  FROM parent_codes WHERE parent_tipo IS NOT NULL),
+closure AS (
+  SELECT *, 1 AS depth FROM edges
+  UNION ALL
+  SELECT c.tipo, c.codigo_completo, c.codigo_circunscripcion, e.ancestor_tipo, e.ancestor_codigo_completo,
+         e.ancestor_codigo_circunscripcion, c.depth + 1
+  FROM closure c JOIN edges e ON e.tipo = c.ancestor_tipo AND e.codigo_completo = c.ancestor_codigo_completo
+    AND e.codigo_circunscripcion = c.ancestor_codigo_circunscripcion)
+SELECT tipo, codigo_completo, codigo_circunscripcion, ancestor_tipo, ancestor_codigo_completo,
+  ancestor_codigo_circunscripcion, CAST(depth AS INTEGER) AS depth FROM closure"""
+
+EXTENDED_PARTIES = """
+label_votes AS (SELECT siglas, denominacion, sum(votos) AS v FROM votes
+                WHERE siglas IS NOT NULL OR denominacion IS NOT NULL GROUP BY siglas, denominacion),
+new_pairs AS (SELECT * FROM label_votes l WHERE NOT EXISTS (
+                SELECT 1 FROM parties p WHERE p.siglas IS NOT DISTINCT FROM l.siglas
+                  AND p.denominacion IS NOT DISTINCT FROM l.denominacion)),
+top_id AS (SELECT coalesce(max(id), 0) AS m FROM parties),
+extended AS (
+  SELECT id, partido_recode_id, siglas, denominacion FROM parties
+  UNION ALL
+  SELECT top_id.m + row_number() OVER (ORDER BY coalesce(v, 0) DESC, denominacion ASC NULLS LAST,
+                                       siglas ASC NULLS LAST),
+         CAST(NULL AS BIGINT), siglas, denominacion
+  FROM new_pairs, top_id)"""
+
+EXTEND_PARTIES_FROM_VOTES_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {CATALOGUE}, {EXTENDED_PARTIES}
+SELECT * FROM extended"""
+
+PARTY_ID_RESOLUTION_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {CATALOGUE}, {EXTENDED_PARTIES}
+SELECT v.tipo_eleccion, v.anno, v.mes, v.codigo_ccaa, v.codigo_provincia, v.codigo_municipio, v.codigo_distrito,
+  v.codigo_seccion, v.codigo_mesa, v.siglas, v.denominacion, x.id AS partido_id, v.votos
+FROM votes v LEFT JOIN extended x ON x.siglas IS NOT DISTINCT FROM v.siglas
+  AND x.denominacion IS NOT DISTINCT FROM v.denominacion
+WHERE v.siglas IS NOT NULL OR v.denominacion IS NOT NULL"""
+
+ORACLE_SQL.update({
+    "incident_detection": INCIDENT_DETECTION_SQL,
+    "pending_loads": PENDING_LOADS_SQL,
+    "territory_parents": TERRITORY_PARENTS_SQL,
+    "ancestor_closure": ANCESTOR_CLOSURE_SQL,
+    "extend_parties_from_votes": EXTEND_PARTIES_FROM_VOTES_SQL,
+    "party_id_resolution": PARTY_ID_RESOLUTION_SQL,
+})

@@ -5,15 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
-import sys
 from collections import Counter
 from decimal import Decimal
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from escrutinio.session import build_session  # noqa: E402
+from escrutinio.session import build_session
 
 TABLES = ["station_results", "sheet_cells", "municipal_counts", "api_responses", "seat_sheets",
           "file_manifest", "election_calendar", "party_catalogue", "party_colours", "constituency_map"]
