@@ -11,9 +11,14 @@ def _col(c) -> Column:
 
 
 def parse_int(c) -> Column:
-    """Parse an integer count; anything that is not an integer becomes null."""
-    t = F.trim(_col(c))
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    """Parse an integer count; anything that is not an integer becomes null.
+
+    After trimming blanks, an optional sign and ASCII digits are read; a
+    decimal point, exponent, other characters or a value beyond the long
+    range give null. ``try_cast`` to bigint accepts exactly that, without a
+    pattern match per value.
+    """
+    return F.trim(_col(c)).try_cast("bigint")
 
 
 # Digits grouped by '.' with an optional ',' decimal part, plain digits, or a comma decimal.

@@ -10,9 +10,21 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters with the Unicode White_Space property (what a Unicode-aware \s matches).
+UNICODE_BLANKS = ("\t\n\u000b\f\r\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+                  "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def collapse_blanks(c) -> Column:
-    """Turn every run of white space into one blank and trim the ends."""
-    return F.trim(F.regexp_replace(_col(c), r"(?U)\s+", " "))
+    """Turn every run of white space into one blank and trim the ends.
+
+    Every white-space character is first mapped to a blank (a character
+    translation, no pattern matching); only texts that then hold two blanks
+    in a row go through a regular expression.
+    """
+    spaced = F.translate(_col(c), UNICODE_BLANKS, " " * len(UNICODE_BLANKS))
+    collapsed = F.when(spaced.contains("  "), F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
+    return F.trim(collapsed)
 
 
 def normalize_label(c) -> Column:

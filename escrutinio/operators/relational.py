@@ -35,7 +35,7 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
-              start: int | Column = 1, reuse_input: bool = False) -> DataFrame:
+              start: int | Column = 1, reuse_input: bool = False, materialize: bool = False) -> DataFrame:
     """Number rows ``start .. start+n-1`` by a total ``order``.
 
     The rows are range-partitioned and sorted by ``order``; each partition
@@ -45,11 +45,14 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
 
     Range partitioning samples its input in a separate job. With
     ``reuse_input`` the input is first written to the checkpoint folder, so
-    an expensive upstream plan runs once instead of once per job.
+    an expensive upstream plan runs once instead of once per job. With
+    ``materialize`` the numbered rows are written there too: a dimension is
+    joined to several facts, and each join would otherwise number it again.
     """
-    if reuse_input:
-        from ..session import checkpoint_dir
+    from ..session import checkpoint_dir
+    if reuse_input or materialize:
         checkpoint_dir(df.sparkSession)
+    if reuse_input:
         df = df.checkpoint(eager=True)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = df.repartitionByRange(*order_cols).withColumn("__p", F.spark_partition_id())
@@ -62,7 +65,8 @@ def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
     start_col = start if isinstance(start, Column) else F.lit(start)
     out = local.join(F.broadcast(offsets), "__p").withColumn(
         id_col, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rn") + start_col - 1).cast("bigint"))
-    return out.drop("__p", "__rn", "__off")
+    out = out.drop("__p", "__rn", "__off")
+    return out.checkpoint(eager=True) if materialize else out
 
 
 def union_feeds(frames: list[DataFrame]) -> DataFrame:

@@ -91,7 +91,7 @@ def build_elections(calendar: DataFrame, strict: bool = False) -> DataFrame:
         F.col("fecha_parsed").alias("fecha"))
     typed = typed.where(~F.col("fecha").isin([F.lit(d).cast("date") for d in SUSPENDED_DATES]))
     typed = typed.dropDuplicates(["tipo_eleccion", "codigo_ccaa", "fecha"])
-    numbered = dense_ids(typed, ["fecha", "tipo_eleccion", "codigo_ccaa"])
+    numbered = dense_ids(typed, ["fecha", "tipo_eleccion", "codigo_ccaa"], materialize=True)
     return numbered.select(
         "id", "tipo_eleccion",
         F.date_format("fecha", "yyyy").alias("year"),

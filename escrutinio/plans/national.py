@@ -7,10 +7,12 @@ the station's turnout repeated on every party row. The plan is
     -> drop repeated rows -> split turnout from votes -> split overseas
     -> roll up resident stations to section, municipality, province, region.
 
-All cleaned rows are hash-partitioned once by election and section codes.
-Repeated-row removal, the station aggregates and the section pre-aggregate
-all group by supersets of that key, so they reuse the partitioning and the
-feed is shuffled once before the grouping-set roll-up.
+Every grouping step (repeated-row removal, station figures, the section
+pre-aggregate, the grouping-set roll-up) is an aggregate that Spark first
+runs inside each task: rows are reduced where they are read, and what
+crosses the network is already summed, so a station, section or block of
+repeated rows holding a large share of the feed never lands whole in one
+task.
 """
 
 from __future__ import annotations
@@ -31,8 +33,6 @@ STATION = ELECTION + CODES + ["codigo_mesa"]
 LABELS = ["siglas", "denominacion"]
 COUNTS = ["censo_ine", "votos_candidaturas", "votos_blancos", "votos_nulos", "votos"]
 MEASURES = ["censo_ine", "votos_validos", "abstenciones", "votos_blancos", "votos_nulos"]
-# Rows of one section share a partition; every later grouping contains these columns.
-SECTION_PARTITION = ELECTION + ["codigo_provincia", "codigo_municipio", "codigo_distrito", "codigo_seccion"]
 DELIVERY = ["source_file", "loaded_at"]
 
 
@@ -63,8 +63,9 @@ def clean_station_rows(raw: DataFrame) -> DataFrame:
         normalize_label("siglas").alias("siglas"),
         normalize_label("denominacion").alias("denominacion"),
     )
-    return (cleaned.repartition(*SECTION_PARTITION)
-            .dropDuplicates()
+    # Duplicate removal is an aggregate: copies are dropped inside each task
+    # before the shuffle, so a block of repeated rows never reaches one task whole.
+    return (cleaned.dropDuplicates()
             .withColumn("overseas", F.coalesce(is_overseas(F.col("municipio")), F.lit(False))))
 
 

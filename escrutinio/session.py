@@ -59,3 +59,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of an input table ``name`` stored as Parquet under ``root``."""
     return os.path.join(root, f"{name}.parquet")
+
+
+def materialize(df):
+    """Write ``df`` to the checkpoint folder and return a frame reading it back.
+
+    For an intermediate that several later jobs read (the cleaned feed, a
+    dimension joined to many facts): it is computed once instead of once per
+    job, and its lineage is cut, so a lost executor costs a re-read rather
+    than a rerun of the whole upstream plan.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -64,3 +64,27 @@ def test_packed_municipality_codes(spark):
     df = spark.createDataFrame([("2001",), ("02001",), ("123456",)], "x string")
     p, m = split_packed_municipality(F.col("x"))
     assert [tuple(r) for r in df.select(p, m).collect()] == [("02", "001"), ("02", "001"), (None, None)]
+
+
+def test_collapse_blanks_equals_the_unicode_pattern(spark):
+    import random
+
+    from escrutinio.functions.text import UNICODE_BLANKS, collapse_blanks
+    rnd = random.Random(7)
+    alphabet = list(UNICODE_BLANKS) + [" ", " ", "a", "B", "ñ", "-", "\x1c", "​"]
+    values = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(400)]
+    values += [None, "", "   ", "　x  y\t"]
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    pattern = F.trim(F.regexp_replace("x", r"(?U)\s+", " "))
+    rows = df.select(collapse_blanks(F.col("x")).alias("a"), pattern.alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
+
+
+def test_parse_int_equals_the_integer_pattern(spark):
+    values = ["12", " 12 ", "+5", "-3", "007", "12.0", "1e3", "0x1F", "", " ", "12 3", "١٢",
+              "9223372036854775807", "9223372036854775808", "-9223372036854775808", "--1", "+", None]
+    df = spark.createDataFrame([(v,) for v in values], "x string")
+    t = F.trim("x")
+    pattern = F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("bigint"))
+    rows = df.select(parse_int(F.col("x")).alias("a"), pattern.alias("b")).collect()
+    assert [r["a"] for r in rows] == [r["b"] for r in rows]
