@@ -103,3 +103,17 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     """
     best = df.orderBy(*order).limit(k)
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def worst_per_group(df: DataFrame, keys: list[str], score: str, tiebreak: list[str]) -> DataFrame:
+    """One highest-scoring row per group; ties go to the smallest ``tiebreak`` values.
+
+    An aggregate (``min_by`` on the negated score, then the tie-break
+    columns), so each task keeps only its best row per group before the
+    shuffle. Rows with a null score never win.
+    """
+    values = [c for c in df.columns if c not in keys]
+    ranked = df.where(F.col(score).isNotNull())
+    order = F.struct((-F.col(score)).alias("__s"), *[F.col(c) for c in tiebreak])
+    best = ranked.groupBy(*keys).agg(F.min_by(F.struct(*[F.col(v) for v in values]), order).alias("__w"))
+    return best.select(*keys, *[F.col(f"__w.{v}").alias(v) for v in values])

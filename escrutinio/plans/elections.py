@@ -234,3 +234,43 @@ def patch_rows(spark: SparkSession, root: str) -> DataFrame:
     # The new date text travels in its own column; the key column keeps the row's identity.
     patched = apply_patches(calendar.withColumn("fecha_v", F.col("fecha")), patches, keys)
     return patched.select("tipo_eleccion", "ccaa", F.col("fecha_v").alias("fecha"))
+
+
+# Display names of the regions, by INE code, for labels.
+REGION_NAMES = {
+    "01": "Andalucía", "02": "Aragón", "03": "Asturias", "04": "Baleares", "05": "Canarias",
+    "06": "Cantabria", "07": "Castilla y León", "08": "Castilla-La Mancha", "09": "Catalunya",
+    "10": "Comunitat Valenciana", "11": "Extremadura", "12": "Galicia", "13": "Madrid", "14": "Murcia",
+    "15": "Navarra", "16": "País Vasco", "17": "La Rioja", "18": "Ceuta", "19": "Melilla",
+}
+
+# Label templates per election type: description (region and year filled in),
+# scope, and slug (year filled in). Slugs leave out region and month, so two
+# elections of one type and year share a slug.
+ELECTION_LABELS = {
+    "G": ("Elecciones Generales {year}", "Nacional", "elecciones-generales-{year}"),
+    "A": ("Elecciones Autonómicas {region} {year}", "Autonómico", "elecciones-autonomicas-{year}"),
+    "L": ("Elecciones Locales {year}", "Nacional", "elecciones-locales-{year}"),
+    "E": ("Elecciones Europeas {year}", "Nacional", "elecciones-europeas-{year}"),
+}
+
+
+def election_labels(elections: DataFrame) -> DataFrame:
+    """The elections dimension with region name, description, scope and slug per election type."""
+    region = _lookup(REGION_NAMES, F.col("codigo_ccaa"))
+
+    def fill(template: str) -> F.Column:
+        parts = template.replace("{region}", "\u0000r\u0000").replace("{year}", "\u0000y\u0000").split("\u0000")
+        cols = [F.coalesce(region, F.lit("")) if p == "r" else F.col("year") if p == "y" else F.lit(p)
+                for p in parts if p != ""]
+        return F.concat(*cols)
+
+    t = F.col("tipo_eleccion")
+    desc = scope = slug = None
+    for code, (d, s, g) in ELECTION_LABELS.items():
+        cond = t == code
+        desc = F.when(cond, fill(d)) if desc is None else desc.when(cond, fill(d))
+        scope = F.when(cond, F.lit(s)) if scope is None else scope.when(cond, F.lit(s))
+        slug = F.when(cond, fill(g)) if slug is None else slug.when(cond, fill(g))
+    return elections.select("*", region.alias("ccaa"), desc.alias("descripcion"), scope.alias("ambito"),
+                            slug.alias("slug"))

@@ -191,3 +191,112 @@ def pending_loads(spark: SparkSession, root: str) -> DataFrame:
         "codigo_provincia", F.explode(F.array(*[F.lit(p) for p in provinces])))
     loaded = rows.where(~F.col("overseas")).select(*N.ELECTION, "codigo_provincia").distinct()
     return expected.join(loaded, N.ELECTION + ["codigo_provincia"], "left_anti")
+
+
+# ------------------------------------------------------------- the published star
+
+# (child table, key column, parent table, parent column, null allowed) of the star.
+STAR_FOREIGN_KEYS = [
+    ("resumen_territorial", "eleccion_id", "elecciones", "id", False),
+    ("resumen_territorial", "territorio_id", "territorios", "id", False),
+    ("votos_territoriales", "eleccion_id", "elecciones", "id", False),
+    ("votos_territoriales", "territorio_id", "territorios", "id", False),
+    ("votos_territoriales", "partido_id", "partidos", "id", False),
+    ("elecciones", "tipo_eleccion", "tipos_eleccion", "codigo", False),
+    ("elecciones_fuentes", "eleccion_id", "elecciones", "id", False),
+    ("partidos", "partido_recode_id", "partidos_recode", "id", True),
+]
+
+
+def check_foreign_keys(star: dict[str, DataFrame], keys=STAR_FOREIGN_KEYS) -> DataFrame:
+    """Rows of each child table whose key has no parent row, one count per key.
+
+    Each check is an anti-join against the parent's distinct keys; all
+    checks form one union, so the report is a single job. A null key is a
+    violation unless the key allows nulls.
+    """
+    from ..operators.relational import union_feeds
+    parts = []
+    for child, col, parent, pcol, nullable in keys:
+        rows = star[child].select(F.col(col).alias("__k"))
+        if nullable:
+            rows = rows.where(F.col("__k").isNotNull())
+        parents = star[parent].select(F.col(pcol).alias("__k")).distinct()
+        missing = rows.join(parents, "__k", "left_anti")
+        parts.append(missing.agg(F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+            F.lit(f"{child}.{col}->{parent}.{pcol}").alias("rule"), F.lit("error").alias("severity"),
+            "violations"))
+    return union_feeds(parts)
+
+
+COLOUR_PATTERN = r"^#[0-9A-Fa-f]{6}$"
+
+
+def check_dimensions(star: dict[str, DataFrame]) -> DataFrame:
+    """Value rules of the dimensions as (rule, severity, violations).
+
+    Territories: code widths, constituency 99 exactly for regions and
+    provinces, full code at most 13 characters. Families: colours
+    ``#RRGGBB`` and non-empty family, name and bloc. Elections: a type, and
+    a provenance row (a warning when missing).
+    """
+    from ..operators.quality import Rule, rule_counts
+    t = star["territorios"]
+
+    def blank(c: str) -> F.Column:
+        return F.col(c).isNull() | (F.trim(F.col(c)) == "")
+
+    widths = [F.length(c) != w for c, w in
+              [("codigo_ccaa", 2), ("codigo_provincia", 2), ("codigo_municipio", 3), ("codigo_distrito", 2),
+               ("codigo_seccion", 4)]]
+    top = F.col("tipo").isin("ccaa", "provincia")
+    circ = F.col("codigo_circunscripcion")
+    terr = rule_counts(t, [
+        Rule("territory_code_width", "error", widths[0] | widths[1] | widths[2] | widths[3] | widths[4]),
+        Rule("constituency_of_region_or_province", "error", top & (circ != "99")),
+        Rule("constituency_missing", "error", ~top & (circ.isNull() | (circ == "99"))),
+        Rule("full_code_too_long", "error", F.length("codigo_completo") > 13),
+    ])
+    fam = rule_counts(star["partidos_recode"], [
+        Rule("bad_colour", "error", ~F.col("color").rlike(COLOUR_PATTERN)
+             | ~F.col("color_pastel").rlike(COLOUR_PATTERN) | ~F.col("color_oscuro").rlike(COLOUR_PATTERN)),
+        Rule("empty_family", "error", blank("partido_recode") | blank("agrupacion")),
+        Rule("empty_bloc", "error", blank("bloque")),
+    ])
+    el = rule_counts(star["elecciones"], [Rule("empty_election_type", "error", blank("tipo_eleccion"))])
+    sourced = star["elecciones_fuentes"].select(F.col("eleccion_id").alias("id")).distinct()
+    unsourced = star["elecciones"].join(sourced, "id", "left_anti").agg(
+        F.count(F.lit(1)).cast("bigint").alias("violations")).select(
+        F.lit("election_without_source").alias("rule"), F.lit("warning").alias("severity"), "violations")
+    return terr.unionByName(fam).unionByName(el).unionByName(unsourced)
+
+
+def summarize_incidents(auto: DataFrame, manual: DataFrame | None = None) -> DataFrame:
+    """Incident summary: per kind and overall, groups, elections and cases, kinds ranked by cases.
+
+    ``auto`` is the incident detection output (rule, tipo_eleccion, anno,
+    mes, n_casos, ...); ``manual`` holds incidents recorded by hand with the
+    same columns and is appended as it is, without de-duplication. The
+    overall row has ``rule`` null and rank 0.
+    """
+    cols = ["rule", "tipo_eleccion", "anno", "mes", "n_casos"]
+    rows = auto.select(*cols)
+    if manual is not None:
+        rows = rows.unionByName(manual.select(*cols))
+    summary = rows.rollup("rule").agg(
+        F.count(F.lit(1)).cast("bigint").alias("grupos"),
+        F.count_distinct(F.struct("tipo_eleccion", "anno", "mes")).cast("bigint").alias("elecciones"),
+        F.coalesce(F.sum("n_casos"), F.lit(0)).cast("bigint").alias("casos"),
+        F.grouping("rule").alias("__total"))
+    kinds = summary.where(F.col("__total") == 0)
+    ranked = dense_rank_by_cases(kinds)
+    total = summary.where(F.col("__total") == 1).select(
+        F.lit(None).cast("string").alias("rule"), "grupos", "elecciones", "casos", F.lit(0).alias("rank"))
+    return ranked.unionByName(total)
+
+
+def dense_rank_by_cases(kinds: DataFrame) -> DataFrame:
+    """Kinds numbered 1.. by cases (most first), then by name; there are only a few kinds."""
+    from pyspark.sql import Window
+    w = Window.orderBy(F.col("casos").desc(), F.col("rule"))
+    return kinds.select("rule", "grupos", "elecciones", "casos", F.row_number().over(w).alias("rank"))

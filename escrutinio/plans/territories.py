@@ -207,3 +207,51 @@ def constituency_rollup(spark: SparkSession, root: str) -> DataFrame:
     out = joined.groupBy(*N.ELECTION, "codigo_ccaa", "codigo_provincia", "codigo_circunscripcion").agg(
         *[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in N.MEASURES])
     return out.withColumn("abstenciones", F.when(F.col("abstenciones") >= 0, F.col("abstenciones")))
+
+
+def derive_constituency_map(observed: DataFrame, existing: DataFrame) -> DataFrame:
+    """Add (province, municipality, constituency) triples found in a feed to a mapping.
+
+    ``observed`` and ``existing`` hold codigo_provincia, codigo_municipio and
+    codigo_circunscripcion; codes are padded and placeholder municipalities
+    (999, 990) and rows without a constituency left out. Existing rows come
+    first; only new triples are appended.
+    """
+    def norm(df: DataFrame) -> DataFrame:
+        return df.select(pad_code("codigo_provincia", 2).alias("codigo_provincia"),
+                         pad_code("codigo_municipio", 3).alias("codigo_municipio"),
+                         F.trim("codigo_circunscripcion").alias("codigo_circunscripcion")).where(
+            F.col("codigo_municipio").isNotNull() & F.col("codigo_circunscripcion").isNotNull()
+            & ~F.col("codigo_municipio").isin(IGNORED_MAPPING_MUNICIPALITIES))
+
+    old = norm(existing).distinct()
+    new = norm(observed).distinct().join(old, ["codigo_provincia", "codigo_municipio", "codigo_circunscripcion"],
+                                         "left_anti")
+    return old.withColumn("origen", F.lit("existing")).unionByName(new.withColumn("origen", F.lit("observed")))
+
+
+def join_by_place_name(df: DataFrame, gazetteer: DataFrame, name_col: str = "municipio") -> DataFrame:
+    """Recover municipality codes from names, within the row's province.
+
+    ``gazetteer`` holds codigo_provincia, codigo_municipio and a name column
+    ``municipio``. Names are compared in canonical form, case and accents
+    folded. A name that two municipalities of one province share is
+    ambiguous: the row gets no code and ``name_match`` says so, rather than
+    being copied once per candidate.
+    """
+    from ..functions.text import canonical_place_name
+
+    def key(c) -> F.Column:
+        folded = F.lower(canonical_place_name(c))
+        return F.translate(folded, "áéíóúàèìòùäëïöüç", "aeiouaeiouaeiouc")
+
+    g = gazetteer.select(pad_code("codigo_provincia", 2).alias("__prov"),
+                         pad_code("codigo_municipio", 3).alias("__code"), key(F.col("municipio")).alias("__key"))
+    per_name = g.groupBy("__prov", "__key").agg(
+        F.min("__code").alias("__code"), F.count_distinct("__code").alias("__n"))
+    left = df.withColumn("__key", key(F.col(name_col))).withColumn("__prov", pad_code("codigo_provincia", 2))
+    joined = left.join(per_name, ["__prov", "__key"], "left")
+    status = (F.when(F.col("__n").isNull(), F.lit("unmatched"))
+              .when(F.col("__n") > 1, F.lit("ambiguous")).otherwise(F.lit("matched")))
+    return joined.withColumn("codigo_municipio", F.when(F.col("__n") == 1, F.col("__code"))).withColumn(
+        "name_match", status).drop("__prov", "__key", "__code", "__n")
