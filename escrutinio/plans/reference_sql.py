@@ -598,3 +598,91 @@ ORACLE_SQL.update({
     "extend_parties_from_votes": EXTEND_PARTIES_FROM_VOTES_SQL,
     "party_id_resolution": PARTY_ID_RESOLUTION_SQL,
 })
+
+_ARTICLES = "El|La|Los|Las|L''|Els|Es|Sa|Ses"
+
+PLACE_NAME_CANONICAL_SQL = f"""
+WITH m AS (SELECT DISTINCT municipio, trim(regexp_replace(municipio, '\\s+', ' ', 'g')) AS t FROM station_results)
+SELECT municipio,
+  CASE WHEN regexp_full_match(t, '(.+), ({_ARTICLES})')
+         THEN regexp_extract(t, '^(.+), ({_ARTICLES})$', 2) || ' ' || regexp_extract(t, '^(.+), ({_ARTICLES})$', 1)
+       WHEN regexp_full_match(t, '(.+) \\(({_ARTICLES})\\)')
+         THEN regexp_extract(t, '^(.+) \\(({_ARTICLES})\\)$', 2) || ' ' || regexp_extract(t, '^(.+) \\(({_ARTICLES})\\)$', 1)
+       ELSE t END AS nombre_canonico
+FROM m"""
+
+JSON_RESULTS_FLATTEN_SQL = """
+WITH b AS (SELECT url, fetched_at, response_id, body FROM api_responses
+           WHERE http_status = 200 AND json_valid(body) AND json_extract(body, '$.idescrutinio') IS NOT NULL),
+l AS (SELECT url, arg_max(body, (fetched_at, response_id)) AS body FROM b GROUP BY url),
+e AS (SELECT url, body, unnest(json_extract(body, '$.votos[*]')) AS v FROM l)
+SELECT url,
+  json_extract_string(body, '$.idescrutinio.eleccion.clave') AS eleccion_clave,
+  json_extract_string(body, '$.idescrutinio.provincia.clave') AS provincia_clave,
+  json_extract_string(body, '$.idescrutinio.municipio.clave') AS municipio_clave,
+  CAST(json_extract(body, '$.censo') AS BIGINT) AS censo, CAST(json_extract(body, '$.votantes') AS BIGINT) AS votantes,
+  CAST(json_extract(body, '$.blancos') AS BIGINT) AS blancos, CAST(json_extract(body, '$.nulos') AS BIGINT) AS nulos,
+  json_extract_string(v, '$.conjunto') AS conjunto, CAST(json_extract(v, '$.numvotos') AS BIGINT) AS numvotos
+FROM e"""
+
+WORKBOOK_CELLS = """
+c AS (SELECT DISTINCT file_path, sheet, row_no, col_no, value FROM sheet_cells),
+two AS (SELECT file_path, sheet, NOT bool_or(col_no = 1) AS two_rows FROM c WHERE row_no = 5 GROUP BY ALL),
+top AS (SELECT file_path, sheet, col_no, trim(regexp_replace(value, '\\s+', ' ', 'g')) AS top FROM c WHERE row_no = 4),
+sub AS (SELECT file_path, sheet, col_no, trim(regexp_replace(value, '\\s+', ' ', 'g')) AS sub FROM c WHERE row_no = 5),
+cols AS (SELECT * FROM top FULL JOIN sub USING (file_path, sheet, col_no)),
+flagged AS (SELECT cols.*, coalesce(two.two_rows, false) AS two_rows FROM cols LEFT JOIN two USING (file_path, sheet)),
+carried AS (SELECT *, last_value(CASE WHEN trim(top) <> '' THEN top END IGNORE NULLS) OVER (
+              PARTITION BY file_path, sheet ORDER BY col_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS top_c
+            FROM flagged),
+names AS (
+  SELECT * FROM (
+    SELECT file_path, sheet, col_no,
+      CASE WHEN two_rows THEN trim(regexp_replace(concat_ws('_', top_c, sub), '\\s+', ' ', 'g')) ELSE top END
+        AS column_name,
+      coalesce(two_rows AND trim(sub) = '%', false) AS is_pct, CASE WHEN two_rows THEN 5 ELSE 4 END AS header_end,
+      CASE WHEN two_rows THEN top_c ELSE top END AS party_label
+    FROM carried)
+  WHERE column_name IS NOT NULL AND column_name <> ''),
+ends AS (SELECT file_path, sheet, max(header_end) AS header_end FROM names GROUP BY ALL),
+totals AS (SELECT c.file_path, c.sheet, min(c.row_no) AS total_row FROM c JOIN ends USING (file_path, sheet)
+           WHERE c.row_no > ends.header_end AND upper(trim(c.value)) = 'TOTAL' GROUP BY ALL),
+titles AS (SELECT file_path, sheet, min(trim(value)) AS title FROM c WHERE row_no = 1 AND col_no = 1 GROUP BY ALL),
+promoted AS (
+  SELECT c.file_path, c.sheet, c.row_no, c.col_no, n.column_name, n.party_label, c.value, titles.title
+  FROM c JOIN ends USING (file_path, sheet) LEFT JOIN totals USING (file_path, sheet)
+    LEFT JOIN titles USING (file_path, sheet) JOIN names n USING (file_path, sheet, col_no)
+  WHERE c.row_no > ends.header_end AND (totals.total_row IS NULL OR c.row_no < totals.total_row) AND NOT n.is_pct)"""
+
+WORKBOOK_HEADER_PROMOTION_SQL = f"""WITH {WORKBOOK_CELLS}
+SELECT file_path, sheet, row_no, column_name, value, title FROM promoted"""
+
+_LOCALE = r"([0-9]{1,3}(\.[0-9]{3})+|[0-9]+)(,[0-9]+)?|,[0-9]+"
+
+WORKBOOK_UNPIVOT_PARTIES_SQL = f"""WITH {WORKBOOK_CELLS},
+last_measure AS (SELECT file_path, sheet, min(col_no) AS last_col FROM promoted WHERE column_name = 'Nulos'
+                 GROUP BY ALL),
+stations AS (
+  SELECT file_path, sheet, row_no,
+    trim(max(value) FILTER (WHERE col_no = 1)) AS year,
+    {_pad("max(value) FILTER (WHERE col_no = 2)", 2)} AS codigo_provincia,
+    {_pad("max(value) FILTER (WHERE col_no = 3)", 3)} AS codigo_municipio,
+    trim(max(value) FILTER (WHERE col_no = 4)) AS codigo_distrito,
+    {_pad("max(value) FILTER (WHERE col_no = 5)", 4)} AS codigo_seccion,
+    trim(max(value) FILTER (WHERE col_no = 6)) AS codigo_mesa
+  FROM promoted GROUP BY file_path, sheet, row_no),
+parties AS (
+  SELECT p.file_path, p.sheet, p.row_no, trim(p.party_label) AS siglas,
+    CASE WHEN regexp_full_match(trim(p.value), '{_LOCALE}')
+         THEN CAST(trunc(CAST(replace(replace(trim(p.value), '.', ''), ',', '.') AS DOUBLE)) AS BIGINT) END AS votos
+  FROM promoted p JOIN last_measure l USING (file_path, sheet) WHERE p.col_no > l.last_col)
+SELECT s.file_path, s.year, s.codigo_provincia, s.codigo_municipio, s.codigo_distrito, s.codigo_seccion,
+  s.codigo_mesa, p.siglas, p.votos
+FROM parties p JOIN stations s USING (file_path, sheet, row_no)"""
+
+ORACLE_SQL.update({
+    "place_name_canonical": PLACE_NAME_CANONICAL_SQL,
+    "json_results_flatten": JSON_RESULTS_FLATTEN_SQL,
+    "workbook_header_promotion": WORKBOOK_HEADER_PROMOTION_SQL,
+    "workbook_unpivot_parties": WORKBOOK_UNPIVOT_PARTIES_SQL,
+})
