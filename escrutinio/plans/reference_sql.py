@@ -686,3 +686,38 @@ ORACLE_SQL.update({
     "workbook_header_promotion": WORKBOOK_HEADER_PROMOTION_SQL,
     "workbook_unpivot_parties": WORKBOOK_UNPIVOT_PARTIES_SQL,
 })
+
+_JSON_MEASURES = ["censo_ine", "votos_validos", "abstenciones", "votos_blancos", "votos_nulos"]
+
+RUN_JSON_FEED_SQL = f"""
+WITH b AS (SELECT url, fetched_at, response_id, body FROM api_responses
+           WHERE http_status = 200 AND json_valid(body) AND json_extract(body, '$.idescrutinio') IS NOT NULL),
+l AS (SELECT url, arg_max(body, (fetched_at, response_id)) AS body FROM b GROUP BY url),
+r AS (SELECT json_extract_string(body, '$.idescrutinio.eleccion.clave') AS eleccion_clave,
+        json_extract_string(body, '$.idescrutinio.provincia.clave') AS codigo_provincia,
+        json_extract_string(body, '$.idescrutinio.municipio.clave') AS codigo_municipio,
+        CAST(json_extract(body, '$.censo') AS BIGINT) AS censo, CAST(json_extract(body, '$.votantes') AS BIGINT) AS votantes,
+        CAST(json_extract(body, '$.blancos') AS BIGINT) AS blancos, CAST(json_extract(body, '$.nulos') AS BIGINT) AS nulos,
+        coalesce(json_array_length(json_extract(body, '$.votos')), 0) > 0 AS has_votes
+      FROM l),
+m AS (SELECT eleccion_clave, codigo_provincia, codigo_municipio, censo AS censo_ine, votantes - nulos AS votos_validos,
+        censo - votantes AS abstenciones, blancos AS votos_blancos, nulos AS votos_nulos, has_votes,
+        codigo_municipio = '901' AS overseas FROM r),
+p AS (SELECT eleccion_clave, codigo_provincia,
+        {", ".join(f"sum({c}) - coalesce(sum({c}) FILTER (WHERE overseas), 0) AS {c}" for c in _JSON_MEASURES)},
+        bool_or(has_votes) AS has_votes
+      FROM m GROUP BY eleccion_clave, codigo_provincia),
+g AS (SELECT eleccion_clave, {", ".join(f"sum({c}) AS {c}" for c in _JSON_MEASURES)}, bool_or(has_votes) AS has_votes
+      FROM p GROUP BY eleccion_clave),
+u AS (
+  SELECT eleccion_clave, 'municipio' AS nivel, codigo_provincia, codigo_municipio, {", ".join(_JSON_MEASURES)}, has_votes
+  FROM m WHERE overseas IS NOT TRUE
+  UNION ALL SELECT eleccion_clave, 'provincia', codigo_provincia, '999', {", ".join(_JSON_MEASURES)}, has_votes FROM p
+  UNION ALL SELECT eleccion_clave, 'ccaa', '99', '999', {", ".join(_JSON_MEASURES)}, has_votes FROM g)
+SELECT eleccion_clave, nivel, codigo_provincia, codigo_municipio, CAST(censo_ine AS BIGINT) AS censo_ine,
+  CAST(votos_validos AS BIGINT) AS votos_validos,
+  CAST(CASE WHEN abstenciones >= 0 THEN abstenciones END AS BIGINT) AS abstenciones,
+  CAST(votos_blancos AS BIGINT) AS votos_blancos, CAST(votos_nulos AS BIGINT) AS votos_nulos
+FROM u WHERE has_votes"""
+
+ORACLE_SQL["run_json_feed"] = RUN_JSON_FEED_SQL

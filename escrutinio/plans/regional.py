@@ -393,7 +393,7 @@ def json_turnout(usable: DataFrame) -> DataFrame:
         r["blancos"].alias("votos_blancos"), r["nulos"].alias("votos_nulos"),
         (r["censo"] - r["votantes"]).alias("abstenciones"),
         (F.coalesce(F.size(r["votos"]), F.lit(0)) > 0).alias("has_votes"))
-    overseas = F.col("codigo_municipio") == OVERSEAS_MUNICIPALITY
+    overseas = F.coalesce(F.col("codigo_municipio") == OVERSEAS_MUNICIPALITY, F.lit(False))
     m = TURNOUT_MEASURES
     prov = munis.groupBy("eleccion_clave", "codigo_provincia").agg(
         *[F.sum(c).alias(c) for c in m],
@@ -425,7 +425,7 @@ def json_votes(usable: DataFrame) -> DataFrame:
     v = flat.select(F.col("eleccion_clave"), F.col("provincia_clave").alias("codigo_provincia"),
                     F.col("municipio_clave").alias("codigo_municipio"), siglas.alias("siglas"),
                     name.alias("denominacion"), F.col("numvotos").alias("votos"))
-    overseas = F.col("codigo_municipio") == OVERSEAS_MUNICIPALITY
+    overseas = F.coalesce(F.col("codigo_municipio") == OVERSEAS_MUNICIPALITY, F.lit(False))
     per_prov = v.groupBy("eleccion_clave", "codigo_provincia", "siglas").agg(
         F.sum("votos").alias("all_votes"), F.sum(F.when(overseas, F.col("votos"))).alias("o_votes"),
         F.min("denominacion").alias("denominacion"))
