@@ -721,3 +721,86 @@ SELECT eleccion_clave, nivel, codigo_provincia, codigo_municipio, CAST(censo_ine
 FROM u WHERE has_votes"""
 
 ORACLE_SQL["run_json_feed"] = RUN_JSON_FEED_SQL
+
+# Seats: sheet rows routed to observed territories, three-tier party match, allocation units.
+MUNICIPALITY_MAP = f"""
+cmap AS (SELECT {_pad('codigo_provincia', 2)} AS codigo_provincia, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+                min(trim(codigo_circunscripcion)) AS circ
+         FROM constituency_map WHERE codigo_municipio IS NOT NULL
+           AND {_pad('codigo_municipio', 3)} NOT IN ('999', '990') GROUP BY 1, 2),
+assigned AS (
+  SELECT u.tipo_eleccion, u.anno, u.mes, u.codigo_ccaa, u.codigo_provincia, u.codigo_municipio,
+         coalesce(m.circ, u.codigo_provincia) AS codigo_circunscripcion, m.circ IS NOT NULL AS mapped
+  FROM (SELECT DISTINCT tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio
+        FROM crows WHERE NOT overseas) u
+  LEFT JOIN cmap m ON m.codigo_provincia = u.codigo_provincia AND m.codigo_municipio = u.codigo_municipio)"""
+
+RESOLVED_SHEET_ROWS = f"""
+sheet_rows AS (
+  SELECT DISTINCT trim(sheet) AS sheet, trim(tipo_eleccion) AS tipo_eleccion, trim(year) AS year, trim(mes) AS mes,
+    {_pad('codigo_ccaa', 2)} AS codigo_ccaa, {_pad('codigo_provincia', 2)} AS codigo_provincia,
+    trim(codigo_circunscripcion) AS codigo_circunscripcion, {_pad('codigo_municipio', 3)} AS codigo_municipio,
+    {_norm('siglas')} AS siglas, {_norm('denominacion')} AS denominacion, nrepresentantes, representantes
+  FROM seat_sheets),
+routed AS (
+  SELECT tipo_eleccion, year AS anno, mes,
+    CASE WHEN sheet = 'provincial' AND length(codigo_circunscripcion) >= 3 THEN 'circunscripcion'
+         WHEN sheet = 'provincial' THEN 'provincia' WHEN sheet = 'municipal' THEN 'municipio' END AS nivel,
+    codigo_provincia,
+    CASE WHEN sheet = 'provincial' AND length(codigo_circunscripcion) >= 3 THEN codigo_circunscripcion
+         WHEN sheet = 'provincial' THEN codigo_provincia ELSE codigo_municipio END AS codigo_territorio,
+    siglas, denominacion, nrepresentantes, representantes
+  FROM sheet_rows),
+observed AS (
+  SELECT tipo_eleccion, anno, mes, 'provincia' AS nivel, codigo_provincia, codigo_provincia AS codigo_territorio
+  FROM assigned
+  UNION SELECT tipo_eleccion, anno, mes, 'circunscripcion', codigo_provincia, codigo_circunscripcion
+  FROM assigned WHERE mapped
+  UNION SELECT tipo_eleccion, anno, mes, 'municipio', codigo_provincia, codigo_municipio FROM assigned),
+resolved AS (
+  SELECT r.* FROM routed r
+  WHERE (r.nrepresentantes IS NOT NULL OR (r.tipo_eleccion <> 'E' AND r.representantes IS NOT NULL))
+    AND EXISTS (SELECT 1 FROM observed o
+                WHERE o.tipo_eleccion = r.tipo_eleccion AND o.anno = r.anno AND o.mes = r.mes AND o.nivel = r.nivel
+                  AND o.codigo_provincia = r.codigo_provincia AND o.codigo_territorio = r.codigo_territorio))"""
+
+SEAT_SHEET_RESOLUTION_SQL = f"WITH {CLEAN_STATION_ROWS}, {MUNICIPALITY_MAP}, {RESOLVED_SHEET_ROWS} SELECT * FROM resolved"
+
+_SCOPE_EQ = ("{a}.tipo_eleccion = {b}.tipo_eleccion AND {a}.anno = {b}.anno AND {a}.mes = {b}.mes "
+             "AND {a}.codigo_provincia = {b}.codigo_provincia")
+
+CASCADE_SEAT_MATCH_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {MUNICIPALITY_MAP}, {RESOLVED_SHEET_ROWS},
+seats AS (SELECT * FROM resolved WHERE nivel = 'provincia' AND tipo_eleccion <> 'E' AND representantes IS NOT NULL),
+vp AS (SELECT DISTINCT tipo_eleccion, anno, mes, codigo_provincia, siglas, denominacion FROM votes WHERE NOT overseas),
+by_den AS (SELECT tipo_eleccion, anno, mes, codigo_provincia, denominacion, min(siglas) AS siglas FROM vp
+           WHERE denominacion IS NOT NULL GROUP BY ALL HAVING count(*) = 1),
+by_sig AS (SELECT tipo_eleccion, anno, mes, codigo_provincia, siglas, min(denominacion) AS denominacion FROM vp
+           WHERE siglas IS NOT NULL GROUP BY ALL HAVING count(*) = 1),
+m AS (
+  SELECT s.tipo_eleccion, s.anno, s.mes, s.codigo_provincia, s.representantes,
+    CASE WHEN p.siglas IS NOT NULL THEN p.siglas WHEN d.denominacion IS NOT NULL THEN d.siglas ELSE g.siglas END AS ms,
+    CASE WHEN p.siglas IS NOT NULL THEN p.denominacion WHEN d.denominacion IS NOT NULL THEN d.denominacion
+         ELSE g.denominacion END AS md,
+    p.siglas IS NOT NULL OR d.denominacion IS NOT NULL OR g.siglas IS NOT NULL AS matched
+  FROM seats s
+  LEFT JOIN vp p ON {_SCOPE_EQ.format(a='p', b='s')} AND p.siglas = s.siglas AND p.denominacion = s.denominacion
+  LEFT JOIN by_den d ON {_SCOPE_EQ.format(a='d', b='s')} AND d.denominacion = s.denominacion
+  LEFT JOIN by_sig g ON {_SCOPE_EQ.format(a='g', b='s')} AND g.siglas = s.siglas)
+SELECT tipo_eleccion, anno, mes, codigo_provincia, ms AS siglas, md AS denominacion,
+  CAST(sum(representantes) AS BIGINT) AS representantes
+FROM m WHERE matched GROUP BY tipo_eleccion, anno, mes, codigo_provincia, ms, md"""
+
+SEAT_ALLOCATION_UNITS_SQL = f"""WITH {CLEAN_STATION_ROWS}, {MUNICIPALITY_MAP},
+p AS (SELECT * FROM assigned WHERE tipo_eleccion IN ('G', 'A'))
+SELECT tipo_eleccion, anno, mes, 'circunscripcion' AS nivel, codigo_provincia, codigo_circunscripcion,
+  '999' AS codigo_municipio FROM p WHERE mapped
+UNION SELECT tipo_eleccion, anno, mes, 'provincia', codigo_provincia, codigo_provincia, '999' FROM p
+  GROUP BY tipo_eleccion, anno, mes, codigo_provincia HAVING NOT bool_or(mapped)
+UNION SELECT tipo_eleccion, anno, mes, 'municipio', codigo_provincia, codigo_circunscripcion, codigo_municipio
+  FROM assigned WHERE tipo_eleccion = 'L'"""
+
+ORACLE_SQL.update({
+    "seat_sheet_resolution": SEAT_SHEET_RESOLUTION_SQL,
+    "cascade_seat_match": CASCADE_SEAT_MATCH_SQL,
+    "seat_allocation_units": SEAT_ALLOCATION_UNITS_SQL,
+})
