@@ -804,3 +804,37 @@ ORACLE_SQL.update({
     "cascade_seat_match": CASCADE_SEAT_MATCH_SQL,
     "seat_allocation_units": SEAT_ALLOCATION_UNITS_SQL,
 })
+
+# Flat turnout export: turnout facts joined to nationwide elections and to the territory codes.
+FLAT_TURNOUT_EXPORT_SQL = f"""WITH {CLEAN_STATION_ROWS}, {TERRITORIES},
+el AS ({ELECTIONS_DIMENSION_SQL}),
+tr AS ({TURNOUT_ROLLUP_SQL}),
+tt AS (SELECT DISTINCT tipo, codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion,
+         codigo_circunscripcion FROM terr)
+SELECT el.id AS eleccion_id, tr.tipo_eleccion, tr.anno, tr.mes, el.fecha, tr.nivel AS tipo, tr.codigo_ccaa,
+  tr.codigo_provincia, tr.codigo_municipio, tr.codigo_distrito, tr.codigo_seccion, tt.codigo_circunscripcion,
+  tr.censo_ine, tr.votos_validos, tr.abstenciones, tr.votos_blancos, tr.votos_nulos
+FROM tr
+JOIN el ON el.codigo_ccaa = '99' AND el.tipo_eleccion = tr.tipo_eleccion AND el.year = tr.anno AND el.mes = tr.mes
+JOIN tt ON tt.tipo = tr.nivel AND tt.codigo_ccaa = tr.codigo_ccaa AND tt.codigo_provincia = tr.codigo_provincia
+  AND tt.codigo_municipio = tr.codigo_municipio AND tt.codigo_distrito = tr.codigo_distrito
+  AND tt.codigo_seccion = tr.codigo_seccion"""
+
+ORACLE_SQL["flat_turnout_export"] = FLAT_TURNOUT_EXPORT_SQL
+
+# Flat vote export: merged province-level party votes with election, party and family attributes.
+FLAT_VOTES_EXPORT_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES}, {CATALOGUE}, {EXTENDED_PARTIES},
+el AS ({ELECTIONS_DIMENSION_SQL}),
+mp AS (SELECT v.tipo_eleccion, v.anno, v.mes, v.codigo_provincia, e.id AS partido_id,
+         CAST(coalesce(sum(v.votos), 0) AS BIGINT) AS votos
+       FROM votes v JOIN extended e ON v.siglas IS NOT DISTINCT FROM e.siglas
+         AND v.denominacion IS NOT DISTINCT FROM e.denominacion
+       WHERE NOT v.overseas GROUP BY v.tipo_eleccion, v.anno, v.mes, v.codigo_provincia, e.id)
+SELECT el.id AS eleccion_id, mp.tipo_eleccion, mp.anno, mp.mes, mp.codigo_provincia, mp.partido_id, x.siglas,
+  x.denominacion, f.partido_recode, f.agrupacion, mp.votos
+FROM mp
+JOIN el ON el.codigo_ccaa = '99' AND el.tipo_eleccion = mp.tipo_eleccion AND el.year = mp.anno AND el.mes = mp.mes
+LEFT JOIN extended x ON x.id = mp.partido_id
+LEFT JOIN fams f ON f.id = x.partido_recode_id"""
+
+ORACLE_SQL["flat_votes_export"] = FLAT_VOTES_EXPORT_SQL
