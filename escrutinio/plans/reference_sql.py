@@ -838,3 +838,33 @@ LEFT JOIN extended x ON x.id = mp.partido_id
 LEFT JOIN fams f ON f.id = x.partido_recode_id"""
 
 ORACLE_SQL["flat_votes_export"] = FLAT_VOTES_EXPORT_SQL
+
+# Seat audit per allocation unit: seats available from the sheet summary, seats won from the party
+# match (province units) or the municipal sheet (municipal units).
+_UNIT_EQ = "{a}.tipo_eleccion = u.tipo_eleccion AND {a}.anno = u.anno AND {a}.mes = u.mes AND {a}.codigo_provincia = u.codigo_provincia"
+
+SEAT_AUDIT_SQL = f"""WITH u AS ({SEAT_ALLOCATION_UNITS_SQL}),
+s AS ({SEAT_SHEET_SUMMARY_SQL}),
+c AS ({CASCADE_SEAT_MATCH_SQL}),
+ps AS (SELECT tipo_eleccion, year AS anno, mes, codigo_provincia, codigo_circunscripcion, seats_available
+       FROM s WHERE sheet = 'provincial' AND codigo_municipio IS NULL),
+ms AS (SELECT tipo_eleccion, year AS anno, mes, codigo_provincia, codigo_municipio, seats_available, seats_won
+       FROM s WHERE sheet = 'municipal'),
+wp AS (SELECT tipo_eleccion, anno, mes, codigo_provincia, sum(representantes) AS won FROM c
+       GROUP BY tipo_eleccion, anno, mes, codigo_provincia),
+a AS (
+  SELECT u.*,
+    CAST(CASE WHEN u.nivel = 'municipio' THEN ms.seats_available ELSE ps.seats_available END AS BIGINT)
+      AS seats_available,
+    CAST(coalesce(CASE WHEN u.nivel = 'municipio' THEN ms.seats_won WHEN u.nivel = 'provincia' THEN wp.won END, 0)
+      AS BIGINT) AS seats_won
+  FROM u
+  LEFT JOIN ps ON u.nivel <> 'municipio' AND {_UNIT_EQ.format(a='ps')}
+    AND ps.codigo_circunscripcion = u.codigo_circunscripcion
+  LEFT JOIN ms ON u.nivel = 'municipio' AND {_UNIT_EQ.format(a='ms')} AND ms.codigo_municipio = u.codigo_municipio
+  LEFT JOIN wp ON {_UNIT_EQ.format(a='wp')})
+SELECT *, seats_available IS NULL OR seats_available <= 0 AS invalid_available, seats_won <= 0 AS absent_won,
+  NOT (seats_available IS NULL OR seats_available <= 0) AND seats_available <> seats_won AS mismatched
+FROM a"""
+
+ORACLE_SQL["seat_audit"] = SEAT_AUDIT_SQL

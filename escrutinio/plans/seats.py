@@ -227,10 +227,15 @@ def audit_units(units: DataFrame, summary: DataFrame, province_seats: DataFrame)
         F.col("seats_available").alias("avail_m"), F.col("sheet_won").alias("won_m"))
     won_p = province_seats.groupBy(*ELECTION, "codigo_provincia").agg(
         F.sum("representantes").alias("won_p"))
-    u = (units.join(prov_sheet, ELECTION + ["codigo_provincia", "codigo_circunscripcion"], "left")
-         .join(muni_sheet, ELECTION + ["codigo_provincia", "codigo_municipio"], "left")
-         .join(won_p, ELECTION + ["codigo_provincia"], "left"))
+    # Each unit looks up only the sheet of its own level: the lookup key is null for other levels.
     is_muni = F.col("nivel") == "municipio"
+    keyed = units.withColumn("__circ", F.when(~is_muni, F.col("codigo_circunscripcion"))).withColumn(
+        "__muni", F.when(is_muni, F.col("codigo_municipio")))
+    u = (keyed.join(prov_sheet.withColumnRenamed("codigo_circunscripcion", "__circ"),
+                    ELECTION + ["codigo_provincia", "__circ"], "left")
+         .join(muni_sheet.withColumnRenamed("codigo_municipio", "__muni"),
+               ELECTION + ["codigo_provincia", "__muni"], "left")
+         .join(won_p, ELECTION + ["codigo_provincia"], "left"))
     avail = F.when(is_muni, F.col("avail_m")).otherwise(F.col("avail_p"))
     won = F.coalesce(F.when(is_muni, F.col("won_m")).when(F.col("nivel") == "provincia", F.col("won_p")),
                      F.lit(0))

@@ -28,3 +28,27 @@ def test_cascade_match_tiers(spark):
     got = {(r["siglas"], r["denominacion"]): r["representantes"] for r in totals.collect()}
     assert got == {("pp", "partido popular"): 3, ("psoe", "partido socialista"): 1, ("vox", "vox"): 1}
     assert sorted((r["siglas"], r["representantes"]) for r in unmatched.collect()) == [("cs", 2), ("nada", 3)]
+
+
+def test_audit_units_reads_only_the_sheet_of_the_unit_level(spark):
+    from escrutinio.plans.seats import audit_units
+    units = spark.createDataFrame([
+        ("G", "2019", "04", "01", "provincia", "28", "28", "999"),
+        ("L", "2019", "05", "01", "municipio", "28", "28", "079"),
+    ], "tipo_eleccion string, anno string, mes string, codigo_ccaa string, nivel string, "
+       "codigo_provincia string, codigo_circunscripcion string, codigo_municipio string")
+    summary = spark.createDataFrame([
+        ("provincial", "G", "2019", "04", "28", "28", None, 37, 0),
+        # A municipal row coded 999 (the province sentinel) must not attach to the province unit.
+        ("municipal", "G", "2019", "04", "28", "28", "999", 5, 5),
+        ("municipal", "G", "2019", "04", "28", "281", "999", 4, 4),
+        ("municipal", "L", "2019", "05", "28", "28", "079", 57, 57),
+        # A provincial row must not attach to the municipal unit through the shared constituency code.
+        ("provincial", "L", "2019", "05", "28", "28", None, 9, 0),
+    ], "sheet string, tipo_eleccion string, year string, mes string, codigo_provincia string, "
+       "codigo_circunscripcion string, codigo_municipio string, seats_available bigint, seats_won bigint")
+    won = spark.createDataFrame([("G", "2019", "04", "28", "pp", "pp", 37)],
+                                SCOPE + "siglas string, denominacion string, representantes bigint")
+    got = sorted((r["nivel"], r["seats_available"], r["seats_won"], r["mismatched"])
+                 for r in audit_units(units, summary, won).collect())
+    assert got == [("municipio", 57, 57, False), ("provincia", 37, 37, False)]
