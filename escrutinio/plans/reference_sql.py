@@ -868,3 +868,16 @@ SELECT *, seats_available IS NULL OR seats_available <= 0 AS invalid_available,
 FROM a"""
 
 ORACLE_SQL["seat_audit"] = SEAT_AUDIT_SQL
+
+# Territories dimension: numbered from the top of the tree down, then by full code and constituency.
+TERRITORIES_DIMENSION_SQL = f"""WITH {CLEAN_STATION_ROWS}, {TERRITORIES},
+t AS (SELECT DISTINCT tipo, codigo_ccaa, codigo_provincia, codigo_circunscripcion, codigo_municipio,
+        codigo_distrito, codigo_seccion,
+        codigo_ccaa || codigo_provincia || codigo_municipio || codigo_distrito || codigo_seccion AS codigo_completo
+      FROM terr)
+SELECT CAST(row_number() OVER (
+         ORDER BY list_position(['ccaa', 'provincia', 'circunscripcion', 'municipio', 'distrito', 'seccion'], tipo),
+                  codigo_completo NULLS FIRST, codigo_circunscripcion NULLS FIRST) AS BIGINT) AS id, *
+FROM t"""
+
+ORACLE_SQL["territories_dimension"] = TERRITORIES_DIMENSION_SQL
