@@ -881,3 +881,28 @@ SELECT CAST(row_number() OVER (
 FROM t"""
 
 ORACLE_SQL["territories_dimension"] = TERRITORIES_DIMENSION_SQL
+
+# Pending seat work lists: units without positive seats available, and every vote party of a unit
+# whose seats won are missing, not positive or differ from the seats available.
+_UNIT_COLS = "a.tipo_eleccion, a.anno, a.mes, a.nivel, a.codigo_provincia, a.codigo_circunscripcion, a.codigo_municipio"
+
+PENDING_SEAT_LISTS_SQL = f"""WITH a AS ({SEAT_AUDIT_SQL}),
+v AS ({STATION_CLEAN_SQL}),
+pp AS (SELECT DISTINCT tipo_eleccion, anno, mes, codigo_provincia, siglas, denominacion FROM v WHERE NOT overseas),
+pm AS (SELECT DISTINCT tipo_eleccion, anno, mes, codigo_provincia, codigo_municipio, siglas, denominacion
+       FROM v WHERE NOT overseas)
+SELECT CASE WHEN a.nivel = 'municipio' THEN 'nrepresentantes_muni' ELSE 'nrepresentantes_prov' END AS lista,
+  {_UNIT_COLS}, CAST(NULL AS VARCHAR) AS siglas, CAST(NULL AS VARCHAR) AS denominacion, a.seats_available, a.seats_won
+FROM a WHERE a.invalid_available
+UNION ALL
+SELECT 'representantes_prov', {_UNIT_COLS}, pp.siglas, pp.denominacion, a.seats_available, a.seats_won
+FROM a JOIN pp ON pp.tipo_eleccion = a.tipo_eleccion AND pp.anno = a.anno AND pp.mes = a.mes
+  AND pp.codigo_provincia = a.codigo_provincia
+WHERE a.nivel <> 'municipio' AND (a.absent_won OR a.mismatched)
+UNION ALL
+SELECT 'representantes_muni', {_UNIT_COLS}, pm.siglas, pm.denominacion, a.seats_available, a.seats_won
+FROM a JOIN pm ON pm.tipo_eleccion = a.tipo_eleccion AND pm.anno = a.anno AND pm.mes = a.mes
+  AND pm.codigo_provincia = a.codigo_provincia AND pm.codigo_municipio = a.codigo_municipio
+WHERE a.nivel = 'municipio' AND (a.absent_won OR a.mismatched)"""
+
+ORACLE_SQL["pending_seat_lists"] = PENDING_SEAT_LISTS_SQL
