@@ -80,26 +80,39 @@ def _later(ids: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return later
 
 
-def _bucketed(ids: np.ndarray, hashes: np.ndarray, buckets: int) -> pd.DataFrame:
-    """One row per bucket for open windows, and one for those that this task has settled."""
-    settled = _later(ids, hashes)
-    spread = np.where(settled, ids.astype(np.uint64) * np.uint64(BASE), hashes)
-    home = 2 * ((spread >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64) + settled
+def _spread(values: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each value."""
+    return ((values.astype(np.uint64) * np.uint64(BASE) >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
+
+
+def _packed(ids: np.ndarray, hashes: np.ndarray, home: np.ndarray) -> pd.DataFrame:
+    """One row for each value of ``home``, with its ids and hashes by ascending id."""
     order = np.lexsort((ids, home))
     ids, hashes, home = ids[order], hashes[order], home[order]
-    cuts = np.flatnonzero(np.diff(home, prepend=-1))
+    cuts = np.flatnonzero(np.append(True, home[1:] != home[:-1])) if len(home) else home
     parts = [slice(a, b) for a, b in zip(cuts, [*cuts[1:], len(home)])]
-    return pd.DataFrame({"bucket": home[cuts] // 2, "settled": home[cuts] % 2 == 1, "ids": [_pack(ids[p]) for p in parts],
-                         "hashes": [hashes[p].tobytes() for p in parts]})
+    return pd.DataFrame({"home": home[cuts], "ids": pd.Series([_pack(ids[p]) for p in parts], dtype=object),
+                         "hashes": pd.Series([hashes[p].tobytes() for p in parts], dtype=object)})
+
+
+def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    return (np.concatenate([_unpack(p) for p in rows["ids"]]),
+            np.concatenate([np.frombuffer(h, dtype=np.uint64) for h in rows["hashes"]]))
 
 
 def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``(id, hashes)``: packed hashes of the windows of ``docs`` (id, text) that a smaller id holds too.
 
-    An id may have several rows. There is one bucket for each shuffle partition.
+    There is one bucket for each shuffle partition.
     """
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def sent(ids: list[np.ndarray], hashes: list[np.ndarray]) -> pd.DataFrame:
+        ids, hashes = np.concatenate(ids), np.concatenate(hashes)
+        settled = _later(ids, hashes)
+        rows = _packed(ids, hashes, 2 * np.where(settled, _spread(ids, buckets), _spread(hashes, buckets)) + settled)
+        return rows.assign(bucket=rows["home"] // 2, settled=rows["home"] % 2 == 1).drop(columns="home")
+
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, hashes, gathered = [], [], 0
         for batch in batches:
@@ -109,26 +122,26 @@ def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataF
                 hashes.append(found)
                 gathered += len(found)
                 if gathered >= BATCH_WINDOWS:
-                    yield _bucketed(np.concatenate(ids), np.concatenate(hashes), buckets)
+                    yield sent(ids, hashes)
                     ids, hashes, gathered = [], [], 0
         if gathered:
-            yield _bucketed(np.concatenate(ids), np.concatenate(hashes), buckets)
+            yield sent(ids, hashes)
 
     def settle(bucket: pd.DataFrame) -> pd.DataFrame:
-        ids = np.concatenate([_unpack(p) for p in bucket["ids"]])
-        hashes = np.concatenate([np.frombuffer(h, dtype=np.uint64) for h in bucket["hashes"]])
+        ids, hashes = _unpacked(bucket)
         marked = np.repeat(bucket["settled"].to_numpy(), [len(h) // 8 for h in bucket["hashes"]])
         opened = np.flatnonzero(~marked)
         marked[opened] = _later(ids[opened], hashes[opened])
-        ids, hashes = ids[marked], hashes[marked]
-        order = np.argsort(ids, kind="stable")
-        ids, hashes = ids[order], hashes[order]
-        cuts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
-        return pd.DataFrame({"id": ids[cuts], "hashes": [hashes[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(ids)])]})
+        return _packed(ids[marked], hashes[marked], _spread(ids[marked], buckets))
+
+    def by_id(rows: pd.DataFrame) -> pd.DataFrame:
+        ids, hashes = _unpacked(rows)
+        return _packed(ids, hashes, ids)[["home", "hashes"]].rename(columns={"home": "id"})
 
     return (docs.where("id IS NOT NULL")
             .mapInPandas(send, "bucket bigint, settled boolean, ids binary, hashes binary")
-            .groupBy("bucket").applyInPandas(settle, "id bigint, hashes binary"))
+            .groupBy("bucket").applyInPandas(settle, "home bigint, ids binary, hashes binary")
+            .groupBy("home").applyInPandas(by_id, "id bigint, hashes binary"))
 
 
 def cut_windows(text: str | None, repeated: np.ndarray, window_words: int = WINDOW_WORDS) -> tuple[int, list[dict], str]:
@@ -155,13 +168,12 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     with one blank between words.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    repeated = (repeated_windows(rows, window_words).withColumnRenamed("id", "repeats_in")
-                .groupBy("repeats_in").agg(F.collect_list("hashes").alias("hashes")))
+    repeated = repeated_windows(rows, window_words).withColumnRenamed("id", "repeats_in")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            results = [cut_windows(text, np.frombuffer(b"".join(hashes) if hashes is not None else b"", dtype=np.uint64),
-                                   window_words) for text, hashes in zip(batch["text"], batch["hashes"])]
+            results = [cut_windows(text, np.frombuffer(hashes or b"", dtype=np.uint64), window_words)
+                       for text, hashes in zip(batch["text"], batch["hashes"])]
             yield pd.DataFrame({"id": batch["id"], **{name: pd.Series([r[i] for r in results], dtype=kind) for i, (name, kind)
                                                       in enumerate({"n_words": int, "removed": object, "kept": object}.items())}})
 
