@@ -26,8 +26,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache, lru_cache
+from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from ..tables import read_table
 BORDER = "▁"
 #: Characters of a chunk; longer texts are giant.
 CHUNK_CHARS = 32_768
+#: Pieces and pairs of pieces whose ids a task remembers.
+REMEMBERED = 100_000
 #: A piece as its first character's place and the place after its last.
 Piece = tuple[int, int]
 
@@ -55,8 +58,8 @@ class Vocabulary:
         #: Parts the blank that the tokenizer puts first from the text; in no piece.
         self.wall = next(c for c in map(chr, range(1, 0x110000)) if c not in "".join(plain))
         self.skip = len(self.tokenizer.encode(self.wall))
-        self.ids = cache(self.ids)
-        self.joins = cache(self.joins)
+        self.ids = lru_cache(REMEMBERED)(self.ids)
+        self.joins = lru_cache(REMEMBERED)(self.joins)
 
     def ids(self, text: str) -> tuple[int, ...]:
         """Ids of a part of a text, without a blank before it."""
@@ -184,7 +187,7 @@ def _encode_giants(giants: DataFrame, model, size: int) -> DataFrame:
             ids = []
             for row in batch.itertuples():
                 a, b, c, d = (int(x) - row.before for x in row.borders)
-                ids.append(words.backtrace(row.text, row.start, row.stop, (a, b), (c, d)))
+                ids.append(np.array(words.backtrace(row.text, row.start, row.stop, (a, b), (c, d)), dtype=np.int32))
             yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "ids": pd.Series(ids, dtype=object)})
 
     chunks = giants.mapInPandas(cut, "key binary, chunk int, before bigint, start bigint, stop bigint, text string")
@@ -207,7 +210,8 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     def plain(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokenizer = _vocabulary(model.value).tokenizer
         for texts in parts:
-            yield pd.Series([None if t is None else tokenizer.encode(t) for t in texts], dtype=object)
+            yield pd.Series([None if t is None else np.array(tokenizer.encode(t), dtype=np.int32) for t in texts],
+                            dtype=object)
 
     rest = [c for c in docs.columns if c != ids_col]
     giant = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
