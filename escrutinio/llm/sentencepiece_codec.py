@@ -25,13 +25,16 @@ results.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructType
 from sentencepiece import SentencePieceProcessor
 
 from ..tables import read_table
@@ -39,6 +42,8 @@ from ..tables import read_table
 BORDER = "▁"
 #: Characters of a chunk; longer texts are giant.
 CHUNK_CHARS = 32_768
+#: Rows whose ids a task holds at once.
+ROWS_AT_ONCE = 200
 #: Pieces and pairs of pieces whose ids a task remembers.
 REMEMBERED = 100_000
 #: A piece as its first character's place and the place after its last.
@@ -149,23 +154,20 @@ def _vocabulary(model: bytes) -> Vocabulary:
     return Vocabulary(model)
 
 
-def _chunks(texts: Iterator[pd.DataFrame], longest: int, size: int) -> Iterator[pd.DataFrame]:
+def _chunks(giants: DataFrame, longest: int, size: int) -> DataFrame:
     """Chunks with enough text around them to see every piece over their borders."""
-    for batch in texts:
-        for key, text in zip(batch["key"], batch["text"]):
-            text = BORDER + text.replace(" ", BORDER)
-            for number, start in enumerate(range(0, len(text), size)):
-                before = max(0, start - longest)
-                stop = min(len(text), start + size)
-                yield pd.DataFrame({"key": [key], "chunk": [number], "before": [before], "start": [start - before],
-                                    "stop": [stop - before], "text": [text[before:stop + longest]]})
+    def part(start: Column) -> Column:
+        before = F.greatest(start - longest, F.lit(0))
+        return F.struct((start / size).cast("int").alias("chunk"), before.alias("before"), (start - before).alias("start"),
+                        (F.least(start + size, F.length("text")) - before).alias("stop"),
+                        F.substr("text", before + 1, start - before + size + longest).alias("text"))
+
+    return (giants.select("key", F.concat(F.lit(BORDER), F.translate("text", " ", BORDER)).alias("text"))
+            .select("key", F.inline(F.transform(F.sequence(F.lit(0), F.length("text") - 1, F.lit(size)), part))))
 
 
 def _encode_giants(giants: DataFrame, model, size: int) -> DataFrame:
     """``(key, ids)`` for texts by the parallel scan."""
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        yield from _chunks(batches, _vocabulary(model.value).longest, size)
-
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _vocabulary(model.value)
         for batch in batches:
@@ -190,13 +192,28 @@ def _encode_giants(giants: DataFrame, model, size: int) -> DataFrame:
                 ids.append(np.array(words.backtrace(row.text, row.start, row.stop, (a, b), (c, d)), dtype=np.int32))
             yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "ids": pd.Series(ids, dtype=object)})
 
-    chunks = giants.mapInPandas(cut, "key binary, chunk int, before bigint, start bigint, stop bigint, text string")
+    chunks = _chunks(giants, _vocabulary(model.value).longest, size)
     borders = (chunks.mapInPandas(transfer, "key binary, chunk int, matrix array<array<bigint>>")
                .groupBy("key").applyInPandas(combine, "key binary, chunk int, borders array<bigint>"))
     traced = chunks.join(borders, ["key", "chunk"]).mapInPandas(backtrace, "key binary, chunk int, ids array<int>")
     return traced.groupBy("key").agg(F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids"))
 
 
+def _with_column(docs: DataFrame, source: str, name: str, kind: DataType, make: Callable) -> DataFrame:
+    """``docs`` with column ``name`` made from column ``source``, a few rows at a time to bound memory."""
+    schema = StructType([f for f in docs.schema if f.name != name]).add(name, kind)
+    arrow_kind = to_arrow_type(kind)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                made = pa.array([None if v is None else make(v) for v in part[source].to_pylist()], type=arrow_kind)
+                yield pa.RecordBatch.from_arrays([*(part[f.name] for f in schema[:-1]), made], names=schema.names)
+
+    return docs.mapInArrow(add, schema)
+
+
 def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: str = "token_ids",
            chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``docs`` with the token ids of the text in ``ids_col``, which replaces a column of that name.
@@ -205,19 +222,11 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
     are encoded once.
     """
     model = docs.sparkSession.sparkContext.broadcast(_read(model_file))
-
-    @F.pandas_udf("array<int>")
-    def plain(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _vocabulary(model.value).tokenizer
-        for texts in parts:
-            yield pd.Series([None if t is None else np.array(tokenizer.encode(t), dtype=np.int32) for t in texts],
-                            dtype=object)
-
-    rest = [c for c in docs.columns if c != ids_col]
     giant = F.coalesce(F.length(text_col) > chunk_chars, F.lit(False))
-    small = docs.where(~giant).select(*rest, plain(text_col).alias(ids_col))
+    small = _with_column(docs.where(~giant), text_col, ids_col, ArrayType(IntegerType()),
+                         lambda text: _vocabulary(model.value).tokenizer.encode(text))
     key = F.unhex(F.sha2(text_col, 256))
-    large = docs.where(giant).select(F.struct(*rest).alias("row"), key.alias("key"))
+    large = docs.where(giant).select(F.struct(*small.columns[:-1]).alias("row"), key.alias("key"))
     texts = docs.where(giant).select(key.alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
     scanned = _encode_giants(texts, model, chunk_chars)
     return small.unionByName(large.join(scanned, "key").select("row.*", F.col("ids").alias(ids_col)))
@@ -226,14 +235,8 @@ def encode(docs: DataFrame, model_file: str, text_col: str = "text", ids_col: st
 def decode(encoded: DataFrame, model_file: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
     """``encoded`` with the text that the ids in ``ids_col`` stand for in ``text_col``."""
     model = encoded.sparkSession.sparkContext.broadcast(_read(model_file))
-
-    @F.pandas_udf("string")
-    def text(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer = _vocabulary(model.value).tokenizer
-        for ids in parts:
-            yield pd.Series([None if i is None else tokenizer.decode(i.tolist()) for i in ids], dtype=object)
-
-    return encoded.withColumn(text_col, text(ids_col))
+    return _with_column(encoded, ids_col, text_col, StringType(),
+                        lambda ids: _vocabulary(model.value).tokenizer.decode(ids))
 
 
 def _read(path: str) -> bytes:
