@@ -208,7 +208,8 @@ def _with_column(docs: DataFrame, source: str, name: str, kind: DataType, make:
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
-                made = pa.array([None if v is None else make(v) for v in part[source].to_pylist()], type=arrow_kind)
+                values = part[source].to_numpy(zero_copy_only=False)
+                made = pa.array([None if v is None else make(v) for v in values], type=arrow_kind)
                 yield pa.RecordBatch.from_arrays([*(part[f.name] for f in schema[:-1]), made], names=schema.names)
 
     return docs.mapInArrow(add, schema)
@@ -236,7 +237,7 @@ def decode(encoded: DataFrame, model_file: str, ids_col: str = "token_ids", text
     """``encoded`` with the text that the ids in ``ids_col`` stand for in ``text_col``."""
     model = encoded.sparkSession.sparkContext.broadcast(_read(model_file))
     return _with_column(encoded, ids_col, text_col, StringType(),
-                        lambda ids: _vocabulary(model.value).tokenizer.decode(ids))
+                        lambda ids: _vocabulary(model.value).tokenizer.decode(ids.tolist()))
 
 
 def _read(path: str) -> bytes:
