@@ -99,10 +99,9 @@ def _longest(test: TestWindows, position: np.ndarray, window: np.ndarray) -> pd.
     item, shift = test.owners[window], position - test.starts[window]
     order = np.lexsort((position, shift, item))
     position, window, item, shift = position[order], window[order], item[order], shift[order]
-    begins = np.ones(len(position), dtype=bool)
-    begins[1:] = (item[1:] != item[:-1]) | (shift[1:] != shift[:-1]) | (position[1:] != position[:-1] + 1)
-    heads = np.flatnonzero(begins)
-    tails = np.append(heads[1:], len(position)) - 1
+    follows = (item[1:] == item[:-1]) & (shift[1:] == shift[:-1]) & (position[1:] == position[:-1] + 1)
+    heads = np.flatnonzero(np.append(True, ~follows)[:len(position)])
+    tails = np.flatnonzero(np.append(~follows, True)[:len(position)])
     return pd.DataFrame({"item": item[heads], "doc_word": position[heads],
                          "item_word": test.starts[window[heads]],
                          "n_words": position[tails] + test.lengths[window[tails]] - position[heads]})

@@ -45,7 +45,7 @@ CHUNK_CHARS = 32_768
 #: Rows whose ids a task holds at once.
 ROWS_AT_ONCE = 200
 #: Pieces and pairs of pieces whose ids a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 20_000
 #: A piece as its first character's place and the place after its last.
 Piece = tuple[int, int]
 
@@ -253,6 +253,7 @@ def default_model() -> str:
 def document_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     model = default_model()
-    docs = read_table(spark, root, "documents").select("doc_id", "text")
-    return decode(encode(docs, model), model).select(
-        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+    docs = read_table(spark, root, "documents").select("doc_id", "text", F.sha2("text", 256).alias("digest"))
+    return decode(encode(docs, model).drop("text"), model).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+        F.sha2("decoded", 256).eqNullSafe(F.col("digest")).alias("restored"))
