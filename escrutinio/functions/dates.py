@@ -28,7 +28,7 @@ def parse_spanish_date(c) -> Column:
     Any other text, an unknown month or an impossible day gives null.
     """
     x = F.col(c) if isinstance(c, str) else c
-    t = F.lower(F.trim(F.regexp_replace(x, r"(?U)\s+", " ")))
+    t = F.lower(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))
     ok = t.rlike(DATE_PATTERN)
     day = F.regexp_extract(t, DATE_PATTERN, 1).try_cast("int")
     month = F.try_element_at(_month_map(), F.regexp_extract(t, DATE_PATTERN, 2))

@@ -35,38 +35,33 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[Column | str],
 
 
 def dense_ids(df: DataFrame, order: list[str | Column], id_col: str = "id",
-              start: int | Column = 1, reuse_input: bool = False, materialize: bool = False) -> DataFrame:
+              start: int | Column = 1, reuse_input: bool = False) -> DataFrame:
     """Number rows ``start .. start+n-1`` by a total ``order``.
 
-    The rows are range-partitioned and sorted by ``order``; each partition
-    numbers its rows locally and adds the row count of all earlier
-    partitions. Only the per-partition counts (one row per partition) are
-    combined in one place, so no task sees the whole table.
+    The rows are range-partitioned and sorted once, numbered inside their
+    partition and written to the checkpoint folder. Everything else reads those
+    written rows, so counts and numbers always belong to the same partitions.
+    Only one count per partition is combined in one place.
 
     Range partitioning samples its input in a separate job. With
     ``reuse_input`` the input is first written to the checkpoint folder, so
-    an expensive upstream plan runs once instead of once per job. With
-    ``materialize`` the numbered rows are written there too: a dimension is
-    joined to several facts, and each join would otherwise number it again.
+    an expensive upstream plan runs once instead of once per job.
     """
-    from ..session import checkpoint_dir
-    if reuse_input or materialize:
-        checkpoint_dir(df.sparkSession)
+    from ..session import materialize
     if reuse_input:
-        df = df.checkpoint(eager=True)
+        df = materialize(df)
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(*order_cols).withColumn("__p", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("__p").orderBy(*order_cols)))
-    counts = local.groupBy("__p").agg(F.max("__rn").alias("__n"))
-    offsets = counts.select(
-        "__p",
-        (F.sum("__n").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
+    # The upper bits of this number are the partition, the lower 33 the row inside it.
+    numbered = materialize(df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
+                           .withColumn("__n", F.monotonically_increasing_id()))
+    part = F.shiftright("__n", 33)
+    counts = numbered.groupBy(part.alias("__p")).agg(F.count("*").alias("__rows"))
+    before = F.sum("__rows").over(Window.orderBy("__p").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.select("__p", F.coalesce(before, F.lit(0)).alias("__off"))
+    row = F.col("__n").bitwiseAND(F.lit((1 << 33) - 1))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    out = local.join(F.broadcast(offsets), "__p").withColumn(
-        id_col, (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__rn") + start_col - 1).cast("bigint"))
-    out = out.drop("__p", "__rn", "__off")
-    return out.checkpoint(eager=True) if materialize else out
+    return (numbered.withColumn("__p", part).join(F.broadcast(offsets), "__p")
+            .withColumn(id_col, (F.col("__off") + row + start_col).cast("bigint")).drop("__p", "__n", "__off"))
 
 
 def union_feeds(frames: list[DataFrame]) -> DataFrame:

@@ -48,7 +48,7 @@ class UnparseableDates(RuntimeError):
 def _fold(c) -> F.Column:
     """Lower case, accents removed, blanks collapsed: the key for name lookups."""
     x = F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
-    return F.translate(x, "áéíóúàèìòùäëïöüñç", "aeiouaeiouaeiouñc")
+    return F.translate(x, "áéíóúàèìòùäëïöüñç", "aeiouaeiouaeiounc")
 
 
 def _lookup(mapping: dict[str, str], c) -> F.Column:
@@ -91,7 +91,7 @@ def build_elections(calendar: DataFrame, strict: bool = False) -> DataFrame:
         F.col("fecha_parsed").alias("fecha"))
     typed = typed.where(~F.col("fecha").isin([F.lit(d).cast("date") for d in SUSPENDED_DATES]))
     typed = typed.dropDuplicates(["tipo_eleccion", "codigo_ccaa", "fecha"])
-    numbered = dense_ids(typed, ["fecha", "tipo_eleccion", "codigo_ccaa"], materialize=True)
+    numbered = dense_ids(typed, ["fecha", "tipo_eleccion", "codigo_ccaa"])
     return numbered.select(
         "id", "tipo_eleccion",
         F.date_format("fecha", "yyyy").alias("year"),
@@ -203,37 +203,20 @@ def apply_patches(df: DataFrame, patches: DataFrame, keys: list[str]) -> DataFra
     return out
 
 
-# Literal repairs of calendar dates known to be written irregularly (as delivered -> corrected).
-CALENDAR_DATE_REPAIRS = [
-    ("10 y 16 de diciembre de 1985", "10 de diciembre de 1985"),
-    ("12 marzo de 2000", "12 de marzo de 2000"),
-]
-
-
 def calendar_patches(calendar: DataFrame) -> DataFrame:
-    """The curated patch list for a calendar: literal date repairs and suspended polls.
+    """Patches of the calendar: suspended polls are deleted.
 
-    Patches name rows by their natural key (type, region, date text) as
-    delivered: repairs update the date text, suspended polls are deleted.
+    Patches name rows by their natural key (type, region, date text) as delivered.
     """
-    spark = calendar.sparkSession
-    repairs = spark.createDataFrame(CALENDAR_DATE_REPAIRS, "fecha string, fecha_nueva string")
-    updates = calendar.select("tipo_eleccion", "ccaa", "fecha").distinct().join(repairs, "fecha").select(
-        "tipo_eleccion", "ccaa", "fecha", F.lit("update").alias("action"), F.col("fecha_nueva").alias("fecha_v"))
-    suspended = calendar.where(parse_spanish_date("fecha").isin(
+    return calendar.where(parse_spanish_date("fecha").isin(
         [F.lit(d).cast("date") for d in SUSPENDED_DATES])).select(
-        "tipo_eleccion", "ccaa", "fecha", F.lit("delete").alias("action"), F.lit(None).cast("string").alias("fecha_v"))
-    return updates.unionByName(suspended).distinct()
+        "tipo_eleccion", "ccaa", "fecha", F.lit("delete").alias("action")).distinct()
 
 
 def patch_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The calendar with its curated patches applied (date repairs, suspended polls removed)."""
+    """The calendar with its curated patches applied (suspended polls removed)."""
     calendar = read_calendar(spark, root).dropDuplicates()
-    patches = calendar_patches(calendar)
-    keys = ["tipo_eleccion", "ccaa", "fecha"]
-    # The new date text travels in its own column; the key column keeps the row's identity.
-    patched = apply_patches(calendar.withColumn("fecha_v", F.col("fecha")), patches, keys)
-    return patched.select("tipo_eleccion", "ccaa", F.col("fecha_v").alias("fecha"))
+    return apply_patches(calendar, calendar_patches(calendar), ["tipo_eleccion", "ccaa", "fecha"])
 
 
 # Display names of the regions, by INE code, for labels.

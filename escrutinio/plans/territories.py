@@ -108,7 +108,7 @@ def _kind_rank() -> F.Column:
 def with_territory_ids(territories: DataFrame) -> DataFrame:
     """Number territories from the top of the tree down, then by code."""
     return dense_ids(territories, [_kind_rank(), "codigo_completo", "codigo_circunscripcion"],
-                     reuse_input=True, materialize=True)
+                     reuse_input=True)
 
 
 def territories_table(spark: SparkSession, root: str) -> DataFrame:

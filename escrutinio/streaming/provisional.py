@@ -83,13 +83,13 @@ def province_totals(spark: SparkSession, log_path: str) -> DataFrame:
 
 
 def provisional_results_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the station feed under ``root`` and return the running province totals.
+    """Stream the station feed, a file or a folder of part files, under ``root`` and return the running province totals.
 
     The update log and stream checkpoint go to a new folder in the shared
     checkpoint location.
     """
     from ..plans.exports import scratch_folder
     work = scratch_folder(spark, "provisional")
-    run_station_stream(spark, root, f"{work}/station_updates", f"{work}/stream_checkpoint",
-                       file_glob="station_results*.parquet")
+    # A pattern instead of the exact name lets the stream start from a single file too.
+    run_station_stream(spark, f"{root}/station_results*", f"{work}/station_updates", f"{work}/stream_checkpoint")
     return province_totals(spark, f"{work}/station_updates")

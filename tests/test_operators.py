@@ -70,3 +70,15 @@ def test_closure_depths(spark):
 def test_closure_stops_on_a_cycle(spark):
     with pytest.raises(RuntimeError):
         ancestor_closure_of(edges(spark, [("a", "b"), ("b", "a")]), max_depth=5)
+
+
+def test_dense_ids_keep_every_row_and_number_it_once(spark):
+    rows = spark.range(100_000).select((F.col("id") * 7919 % 1_000_003).alias("k"), F.repeat(F.lit("x"), 30).alias("extra"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in ("3", "8", "50"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found = dense_ids(rows, ["k"]).agg(F.count("*"), F.countDistinct("id"), F.min("id"), F.max("id")).first()
+            assert tuple(found) == (100_000, 100_000, 1, 100_000)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
