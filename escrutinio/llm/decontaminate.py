@@ -72,7 +72,7 @@ class TestWindows:
 
     def _keys(self, padded: np.ndarray) -> np.ndarray:
         """Rows of codes as byte strings, which sort as the words' codes do."""
-        return np.ascontiguousarray(padded).view(f"S{4 * self.size}").ravel()
+        return padded.copy().view(f"S{4 * self.size}").ravel()
 
     def matches(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ``(position, window)`` where a window occurs in the shard's word codes."""

@@ -61,14 +61,16 @@ def features(text: str | None) -> set[str]:
 
 
 def fit_weights(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of a logistic regression by Newton's method; the last is the intercept."""
-    rows = np.column_stack([rows, np.ones(len(rows))])
+    """Weights of a logistic regression by Newton's method; the last column of ``rows`` is the intercept's."""
     pull = np.append(np.full(rows.shape[1] - 1, PENALTY), 1e-3)
     weights = np.zeros(rows.shape[1])
     for _ in range(12):
-        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        slope = rows.T @ (good - p) - pull * weights
-        curve = (rows * (p * (1 - p))[:, None]).T @ rows + np.diag(pull)
+        slope, curve = -pull * weights, np.diag(pull)
+        for at in range(0, len(rows), 1000):  # in blocks, so that the driver holds one copy of the rows
+            part = rows[at:at + 1000].astype(float)
+            p = 1 / (1 + np.exp(-np.clip(part @ weights, -30, 30)))
+            slope += part.T @ (good[at:at + 1000] - p)
+            curve += (part * (p * (1 - p))[:, None]).T @ part
         weights += np.linalg.solve(curve, slope)
     return weights
 
@@ -108,9 +110,9 @@ def learn_features(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return pd.Series([[places[f] for f in features(t) if f in places] for t in texts], dtype=object)
 
     examples = sample.select(known("text").alias("known"), "good").collect()  # bounded by training_docs
-    rows = np.zeros((len(examples), len(telling)), dtype=np.float32)
+    rows = np.zeros((len(examples), len(telling) + 1), dtype=np.int8)
     for row, example in zip(rows, examples):
-        row[example["known"]] = 1
+        row[[*example["known"], -1]] = 1
     *weights, intercept = fit_weights(rows, np.array([e["good"] for e in examples], dtype=float)).tolist()
     return intercept, dict(zip(telling, weights))
 
