@@ -55,7 +55,7 @@ def test_secrets_and_masks(spark):
              "the_quick_brown_fox_jumps_over", None, ""]
     docs = documents(spark, texts, "secrets_")
     pick = random.Random(1)
-    lines = [" ".join("".join(pick.choice(["ri", "ver", "ta", "ble", "gre", "en", "ho", "use"]) for _ in range(3)) for _ in range(20))
+    lines = [" ".join("".join(pick.choice(["ri", "ver", "ta", "the", "qui", "ck", "bro", "wn", "fox", "jum", "ps", "over"]) for _ in range(3)) for _ in range(20))
              for _ in range(100)]
     words = spark.createDataFrame([(line,) for line in lines], "text string")
     ratios = secrets.learn_pairs(secrets.labelled_strings(words))
