@@ -238,13 +238,17 @@ ELECTION_LABELS = {
 }
 
 
-def election_labels(elections: DataFrame) -> DataFrame:
-    """The elections dimension with region name, description, scope and slug per election type."""
-    region = _lookup(REGION_NAMES, F.col("codigo_ccaa"))
+def election_labels(elections: DataFrame, region: F.Column | None = None) -> DataFrame:
+    """The elections dimension with region name, description, scope and slug per election type.
+
+    ``region`` names the region where another source than the fixed list does. A
+    regional election without a region name has no description.
+    """
+    region = _lookup(REGION_NAMES, F.col("codigo_ccaa")) if region is None else region
 
     def fill(template: str) -> F.Column:
         parts = template.replace("{region}", "\u0000r\u0000").replace("{year}", "\u0000y\u0000").split("\u0000")
-        cols = [F.coalesce(region, F.lit("")) if p == "r" else F.col("year") if p == "y" else F.lit(p)
+        cols = [region if p == "r" else F.col("year") if p == "y" else F.lit(p)
                 for p in parts if p != ""]
         return F.concat(*cols)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sinks.files import write_parquet_table
 from ..tables import read_table
 from . import national as N
 
@@ -300,3 +301,24 @@ def dense_rank_by_cases(kinds: DataFrame) -> DataFrame:
     from pyspark.sql import Window
     w = Window.orderBy(F.col("casos").desc(), F.col("rule"))
     return kinds.select("rule", "grupos", "elecciones", "casos", F.row_number().over(w).alias("rank"))
+
+
+def all_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Detected incidents and those recorded by hand, appended as they are."""
+    columns = ["rule", *N.ELECTION, "n_casos"]
+    by_hand = read_table(spark, root, "curation_log").where("rule <> 'party_override'")
+    return incident_detection(spark, root).select(*columns).unionByName(by_hand.select(*columns))
+
+
+def incident_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Incidents per rule, ranked by cases, with a total over all rules."""
+    is_total = F.col("rank") == 0
+    return summarize_incidents(all_incidents(spark, root)).select(
+        F.when(is_total, "total").otherwise(F.col("rule")).alias("rule"), F.col("grupos").alias("n_grupos"),
+        F.col("elecciones").alias("n_elecciones"), F.col("casos").alias("n_casos"),
+        F.when(~is_total, F.col("rank")).cast("bigint").alias("puesto"))
+
+
+def write_incidents(spark: SparkSession, root: str, out: str) -> str:
+    """Write the combined incident list that the summary counts."""
+    return write_parquet_table(all_incidents(spark, root), out)
