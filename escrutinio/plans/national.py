@@ -25,7 +25,7 @@ from ..functions.numbers import parse_int
 from ..functions.text import canonical_place_name, normalize_label
 from ..operators.quality import Rule, raise_on_errors, rule_counts
 from ..operators.rollup import LEVELS_BY_NAME, STANDARD_LEVELS, null_negative, rollup_levels
-from ..tables import read_text_table
+from ..tables import has_table, read_text_table
 
 ELECTION = ["tipo_eleccion", "anno", "mes"]
 CODES = list(CODE_WIDTHS)
@@ -198,10 +198,11 @@ def write_national_feed(spark: SparkSession, root: str, out: str) -> dict[str, s
 
     Outputs (all replaced on every run, facts partitioned by election):
     ``info`` turnout facts, ``votos`` vote facts by label pair,
-    ``cera`` overseas figures, ``checks`` the validation report and
-    ``review_unknown_parties`` the labels with no catalogue party (when the
-    catalogue is present). Errors in the checks stop the job before any fact
-    is written.
+    ``cera`` overseas figures, ``checks`` the validation report,
+    ``sin_partido`` the station votes without any label, which are no part of
+    the vote facts and their checks, and ``review_unknown_parties`` the labels
+    with no catalogue party (when the catalogue is present). Errors in the
+    checks stop the job before any fact is written.
     """
     from .quality import schema_report, duplicate_counts
     raw = read_station_feed(spark, root)
@@ -211,7 +212,9 @@ def write_national_feed(spark: SparkSession, root: str, out: str) -> dict[str, s
         raise RuntimeError(f"station feed lacks required columns: {missing}")
     rows = clean_station_rows(raw)
     stations = station_figures(rows)
-    votes = station_votes(rows)
+    all_votes = station_votes(rows)
+    has_label = F.col("siglas").isNotNull() | F.col("denominacion").isNotNull()
+    votes = all_votes.where(has_label)
     info = _order_facts(turnout_facts(stations))
     votos = vote_facts(votes)
     checks = (rule_counts(info, turnout_rules()).withColumn("fact", F.lit("info"))
@@ -221,20 +224,18 @@ def write_national_feed(spark: SparkSession, root: str, out: str) -> dict[str, s
         .withColumn("fact", F.lit("station_rows")))
     checks = checks.cache()
     raise_on_errors(checks, "national feed checks")
-    paths = {name: f"{out}/{name}" for name in ("info", "votos", "cera", "checks")}
+    paths = {name: f"{out}/{name}" for name in ("info", "votos", "cera", "checks", "sin_partido")}
     info.write.mode("overwrite").partitionBy(*ELECTION).parquet(paths["info"])
     votos.write.mode("overwrite").partitionBy(*ELECTION).parquet(paths["votos"])
     overseas_figures(stations).write.mode("overwrite").partitionBy(*ELECTION).parquet(paths["cera"])
     checks.write.mode("overwrite").parquet(paths["checks"])
     checks.unpersist()
-    try:
+    all_votes.where(~has_label).write.mode("overwrite").parquet(paths["sin_partido"])
+    if has_table(spark, root, "party_catalogue"):
         from .parties import unmatched_labels
         review = unmatched_labels(spark, root, votes)
         paths["review_unknown_parties"] = f"{out}/review_unknown_parties"
         review.write.mode("overwrite").option("header", True).csv(paths["review_unknown_parties"])
-    except Exception as exc:  # the catalogue is optional for this feed
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     return paths
 
 

@@ -749,7 +749,7 @@ routed AS (
     codigo_provincia,
     CASE WHEN sheet = 'provincial' AND length(codigo_circunscripcion) >= 3 THEN codigo_circunscripcion
          WHEN sheet = 'provincial' THEN codigo_provincia ELSE codigo_municipio END AS codigo_territorio,
-    siglas, denominacion, nrepresentantes, representantes
+    siglas, denominacion, nrepresentantes, CASE WHEN tipo_eleccion <> 'E' THEN representantes END AS representantes
   FROM sheet_rows),
 observed AS (
   SELECT tipo_eleccion, anno, mes, 'provincia' AS nivel, codigo_provincia, codigo_provincia AS codigo_territorio

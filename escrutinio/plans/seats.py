@@ -91,15 +91,14 @@ def route_sheets(sheets: DataFrame) -> DataFrame:
 def resolve_sheets(sheets: DataFrame, observed: DataFrame) -> DataFrame:
     """Sheet rows whose election and territory occur in the vote data.
 
-    A row is kept when it carries seats available, or seats won for a type
-    other than European (which allocates seats nationally).
+    European elections allocate seats nationally, so their seats won count as
+    null. A row is kept when it carries seats available or seats won.
     """
     routed = route_sheets(sheets)
     keys = ELECTION + ["nivel", "codigo_provincia", "codigo_territorio"]
     resolved = routed.join(observed.select(*keys).distinct(), keys, "left_semi")
-    usable = F.col("nrepresentantes").isNotNull() | (
-        (F.col("tipo_eleccion") != "E") & F.col("representantes").isNotNull())
-    return resolved.where(usable)
+    won = F.when(F.col("tipo_eleccion") != "E", F.col("representantes"))
+    return resolved.withColumn("representantes", won).where("nrepresentantes IS NOT NULL OR representantes IS NOT NULL")
 
 
 def _station_rows(spark: SparkSession, root: str) -> DataFrame:

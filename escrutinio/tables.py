@@ -8,6 +8,7 @@ ids) keeps its type.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -25,6 +26,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether an input table exists; any other trouble in reading it is raised."""
+    try:
+        read_table(spark, root, name)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def read_text_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one input table with every content column as text."""
     df = read_table(spark, root, name)
