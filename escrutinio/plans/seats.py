@@ -120,13 +120,15 @@ def vote_parties(votes: DataFrame) -> DataFrame:
     return votes.where(~F.col("overseas")).select(*ELECTION, "codigo_provincia", *LABELS).distinct()
 
 
-def cascade_match(seats: DataFrame, parties: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cascade_match(seats: DataFrame, parties: DataFrame,
+                  scope: tuple[str, ...] = (*ELECTION, "codigo_provincia")) -> tuple[DataFrame, DataFrame]:
     """Match seat rows to vote parties: both labels, then name, then acronym.
 
-    A tier counts only when it yields exactly one party in the election and
-    province. Returns (seats per matched party, unmatched rows with seats).
+    A tier counts only when it yields exactly one party in the ``scope``, by
+    default the election and province. Returns (seats per matched party,
+    unmatched rows with seats).
     """
-    scope = ELECTION + ["codigo_provincia"]
+    scope = list(scope)
     p = parties.select(*scope, *LABELS)
     by_both = p.select(*scope, "siglas", "denominacion",
                        F.col("siglas").alias("m1_s"), F.col("denominacion").alias("m1_d"))
