@@ -419,7 +419,7 @@ def json_turnout(usable: DataFrame) -> DataFrame:
 
 
 def json_votes(usable: DataFrame) -> DataFrame:
-    """Party votes per municipality and province, overseas votes subtracted by acronym."""
+    """Party votes per municipality, province and region, overseas votes subtracted by acronym."""
     flat = flatten_results(usable)
     siglas, name = split_party_label(F.col("conjunto"))
     v = flat.select(F.col("eleccion_clave"), F.col("provincia_clave").alias("codigo_provincia"),
@@ -435,7 +435,10 @@ def json_votes(usable: DataFrame) -> DataFrame:
     muni = v.where(~overseas).select("eleccion_clave", F.lit("municipio").alias("nivel"), "codigo_provincia",
                                      "codigo_municipio", "siglas", "denominacion",
                                      F.col("votos").cast("bigint"))
-    return muni.unionByName(prov)
+    region = prov.groupBy("eleccion_clave", "siglas", "denominacion").agg(F.sum("votos").alias("votos")).select(
+        "eleccion_clave", F.lit("ccaa").alias("nivel"), F.lit("99").alias("codigo_provincia"),
+        F.lit("999").alias("codigo_municipio"), "siglas", "denominacion", "votos")
+    return muni.unionByName(prov).unionByName(region)
 
 
 def run_json_feed(spark: SparkSession, root: str) -> DataFrame:
