@@ -25,6 +25,8 @@ from ..tables import read_table
 MAX_DEPTH = 150
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style template noscript title iframe object svg select datalist audio video canvas".split())
+#: Elements that may stand in a head; any other one, and text, ends an open head.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title".split())
 #: Blocks with a blank line around them, and those that only begin a line.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 PLAIN = set("html body div section article main header footer nav aside address form fieldset li dt dd tr caption "
@@ -72,6 +74,8 @@ class TreeBuilder(HTMLParser):
         self.open = [Element("")]
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self.end_head()
         ends, limits = IMPLIED_ENDS.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in ends:
@@ -84,6 +88,10 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
 
+    def end_head(self) -> None:
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
@@ -93,6 +101,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
+        if _BLANKS.sub("", data):
+            self.end_head()
         self.open[-1].children.append(data)
 
 

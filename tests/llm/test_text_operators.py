@@ -73,6 +73,12 @@ def test_page_layout():
     assert (html_text.visible_text(None), html_text.visible_text(""), html_text.visible_text("<div>" * 3000 + "x")) == (None, "", "x")
 
 
+def test_content_ends_an_open_head():
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><noscript><p>no</noscript>\n"
+    assert html_text.visible_text(head + "<p>Hello") == html_text.visible_text(head + "Hello") == "Hello"
+    assert html_text.visible_text(head + "<body>Hello") == html_text.visible_text(head + "<head><div>Hello</div>") == "Hello"
+
+
 def test_languages_without_and_with_examples(spark):
     docs = documents(spark, ["the thing that they think", "der die das ist nicht", "123 !", None])
     labelled = spark.createDataFrame([("this is the other thing", "en"), ("das ist der und nicht die", "de"), (None, "fr")], "text string, lang string")
