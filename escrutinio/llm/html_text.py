@@ -1,6 +1,7 @@
 """Visible text of HTML pages, laid out as a browser would show it.
 
-A tree builder closes the elements whose end tags HTML lets authors leave out.
+A tree builder closes the elements whose end tags HTML lets authors leave out, gives
+cells without a row one, and moves what stands in a table outside its cells before it.
 The renderer then leaves out what a browser hides, folds white space, sets blocks
 apart, marks list items and aligns the cells of tables in columns.
 
@@ -12,6 +13,7 @@ than ``MAX_DEPTH`` join the last level. Repeated rows give repeated results.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -41,6 +43,16 @@ IMPLIED_ENDS = {
     **dict.fromkeys((SPACED | PLAIN) - set("li dt dd tr html body caption".split()), ({"p"}, {"table", "td", "th", "li"})),
     "body": ({"head"}, set()),
 }
+#: Parts of a table and what they stand in, and the parts that hold no text themselves.
+TABLE_PARENTS = {
+    **dict.fromkeys(["caption", "colgroup", "thead", "tbody", "tfoot"], {"table"}),
+    "col": {"table", "colgroup"},
+    "tr": {"table", "thead", "tbody", "tfoot"},
+    **dict.fromkeys(["td", "th"], {"thead", "tbody", "tfoot", "tr"}),
+}
+TABLE_FRAME = set("table colgroup thead tbody tfoot tr".split())
+#: Elements whose content belongs to no table around them.
+APART = {"template", "noscript", "iframe"}
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
 
@@ -51,6 +63,8 @@ class Element:
     tag: str
     attributes: dict[str, str | None] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    #: Everything inside joins this element.
+    last: bool = False
 
     @property
     def hidden(self) -> bool:
@@ -72,30 +86,96 @@ class TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [Element("")]
+        #: Tags of open elements whose content joins the last level, which is this deep.
+        self.joined: Counter[str] = Counter()
+        self.last_level = 0
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
+        if not self.joined["table"]:
+            self.enter_table(tag)
         ends, limits = IMPLIED_ENDS.get(tag, ((), ()))
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in ends:
-                del self.open[depth:]
+                self.close_from(depth)
+                break
+            if self.open[depth].tag in limits:
                 break
+        self.start(Element(tag, dict(attributes)))
+
+    def enter_table(self, tag: str) -> None:
+        """Close what a part of a table ends, and open the row that a cell lacks; a table directly in another ends it."""
+        if tag != "table" and tag not in TABLE_PARENTS:
+            return
+        limits = APART | {"td", "th", "caption"} if tag == "table" else APART
+        for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag in limits:
+                return
+            if self.open[depth].tag == "table":
                 break
-        element = Element(tag, dict(attributes))
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        else:
+            return
+        if tag == "table":
+            self.close_from(depth)
+            return
+        while len(self.open) > depth + 1 and self.open[-1].tag not in TABLE_PARENTS[tag]:
+            self.close_from(len(self.open) - 1)
+        if tag in ("td", "th") and self.open[-1].tag != "tr":
+            self.start(Element("tr"))
+
+    def start(self, element: Element) -> None:
+        """Add an element and open it, unless it is too deep; a table needs room for its cells."""
+        self.add(element)
+        if element.tag in VOID:
+            return
+        inner, joined = self.open[-1], self.joined.total()
+        room = MAX_DEPTH - len(self.open) - (3 if element.tag == "table" else 0)
+        if room > 0 and not joined and not inner.last:
             self.open.append(element)
+        elif element.hidden and not inner.last:
+            # One more level, so that hidden content does not join visible content.
+            element.last = True
+            self.open.append(element)
+        else:
+            if not joined:
+                self.last_level = len(self.open)
+            self.joined[element.tag] += 1
+            if element.tag in ("td", "th"):
+                self.add(" ")
+
+    def add(self, node: Element | str) -> None:
+        """Add to the last open element; what may not stand in a table goes before it."""
+        parent = self.open[-1]
+        if parent.tag in TABLE_FRAME and not parent.last and (
+                node.tag not in TABLE_PARENTS if isinstance(node, Element) else _BLANKS.sub("", node)):
+            for depth in range(len(self.open) - 1, 0, -1):
+                if self.open[depth].tag == "table":
+                    # An open table is the last child of its parent.
+                    self.open[depth - 1].children.insert(-1, node)
+                    return
+                if self.open[depth].tag in APART:
+                    break
+        parent.children.append(node)
+
+    def close_from(self, depth: int) -> None:
+        del self.open[depth:]
+        if depth < self.last_level:
+            self.joined.clear()
 
     def end_head(self) -> None:
         if self.open[-1].tag == "head":
             self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
+        if self.joined[tag]:
+            self.joined[tag] -= 1
+            # Keeps the words of joined cells and blocks apart.
+            self.add(Element("div") if tag in SPACED or tag in PLAIN else " " if tag in ("td", "th") else "")
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
-                del self.open[depth:]
+                self.close_from(depth)
                 break
             if self.open[depth].tag == "table" and tag not in ("body", "html"):
                 break
@@ -103,7 +183,7 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if _BLANKS.sub("", data):
             self.end_head()
-        self.open[-1].children.append(data)
+        self.add(data)
 
 
 class Page:

@@ -79,6 +79,18 @@ def test_content_ends_an_open_head():
     assert html_text.visible_text(head + "<body>Hello") == html_text.visible_text(head + "<head><div>Hello</div>") == "Hello"
 
 
+def test_all_text_of_a_table_is_kept():
+    pages = {"<table><td>x<td>y</table>": "x  y", "<table><tr><td>a</tr><td>b</table>": "a\nb",
+             "<table>one<tr>two<td>x</td><p>three</p><td>y</table>end": "onetwo\n\nthree\n\nx  y\n\nend",
+             "<table><caption>c<tr><td>x<table><tr><td>y</table>z</table>": "c\nx y z", "<table><tr><td>x<tr><table><td>y</table>": "x\n\ny",
+             "<table><template><tr><td>no</template><tr><td>x</table>": "x"}
+    assert {page: html_text.visible_text(page) for page in pages} == pages
+    for nested in ("<table><tr><td>", "<table><tbody><tr><td>", "<table><td><div>", "<table><tr><td><b><i>"):
+        for around in range(5):
+            deep = "<div>" * around + "".join(f"{nested}w{n} " for n in range(200)) + "<td>last<script>no</script><tr hidden><td>no</tr>"
+            assert html_text.visible_text(deep).split() == [*(f"w{n}" for n in range(200)), "last"]
+
+
 def test_languages_without_and_with_examples(spark):
     docs = documents(spark, ["the thing that they think", "der die das ist nicht", "123 !", None])
     labelled = spark.createDataFrame([("this is the other thing", "en"), ("das ist der und nicht die", "de"), (None, "fr")], "text string, lang string")
