@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..tables import read_table
+from .row_keys import row_key
 
 WINDOW_WORDS = 13
 #: Words of one shard, unless a single document has more.
@@ -190,10 +191,11 @@ def is_contaminated(n_words: Column, n_hit: Column) -> Column:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without contaminated documents; those without an id stay."""
-    found = find_contamination(docs, benchmark, id_col, text_col)
+    """``docs`` without contaminated documents; those without an id are found by their text."""
+    key = row_key(docs[id_col], docs[text_col]).cast("string")
+    found = find_contamination(docs.select(key.alias("id"), docs[text_col].alias("text")), benchmark, "id")
     dropped = found.where(is_contaminated(F.col("n_words"), F.col("n_hit"))).select(F.col("id").alias("dropped")).distinct()
-    return docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
+    return docs.join(dropped, key == dropped["dropped"], "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:

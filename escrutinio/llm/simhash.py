@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..tables import read_table
+from .row_keys import row_key
 
 HASH_SEED = 42
 HALF_BITS = 32
@@ -164,18 +165,20 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document left of each component: that with the smallest id.
 
-    Rows that repeat an id leave one row. Rows without an id stay, as nothing
-    tells them apart from the document that would replace them.
+    Rows that repeat an id leave one row. Rows without an id count as rows with
+    the same id if their texts are equal, and come after all ids.
     """
-    found = materialize(components(docs, id_col, text_col, shingle_words, max_bits))
+    key_col = "key" + "_" * max(map(len, docs.columns))  # a name that no column has
+    keyed = docs.withColumn(key_col, row_key(F.col(id_col), F.col(text_col)))
+    found = materialize(components(keyed, key_col, text_col, shingle_words, max_bits))
     dropped = found.where("id <> component").select(F.col("id").alias("dropped")).distinct()
-    kept = docs.join(dropped, docs[id_col] == dropped["dropped"], "left_anti")
-    repeated = found.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated"))
+    kept = keyed.join(dropped, keyed[key_col] == dropped["dropped"], "left_anti")
+    repeated = found.groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated"))
     if repeated.isEmpty():
-        return kept
-    same = kept[id_col] == repeated["repeated"]
+        return kept.drop(key_col)
+    same = kept[key_col] == repeated["repeated"]
     return kept.join(repeated, same, "left_anti").unionByName(
-        kept.join(repeated, same, "left_semi").dropDuplicates([id_col]))
+        kept.join(repeated, same, "left_semi").dropDuplicates([key_col])).drop(key_col)
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:

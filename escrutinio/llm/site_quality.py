@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from ..session import materialize
 from ..tables import read_table
+from .row_keys import row_key
 
 #: Labelled documents that the classifier learns from, at most.
 TRAINING_DOCS = 20_000
@@ -163,10 +164,12 @@ def good_labels(labels: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without the documents that score too low; those without an id stay."""
-    scored = score_documents(docs, *learn_features(docs, good_labels(labels)))
+    """``docs`` without the documents that score too low; those without an id are found by their site and text."""
+    content = [docs[c] for c in ("source", "lang", "text")]
+    key = row_key(docs["doc_id"], *content).cast("string")
+    scored = score_documents(docs.select(key.alias("id"), *content), *learn_features(docs, good_labels(labels)), id_col="id")
     rejected = scored.where(F.col("quality") < MIN_QUALITY).select(F.col("id").alias("rejected")).distinct()
-    return docs.join(rejected, docs["doc_id"] == rejected["rejected"], "left_anti")
+    return docs.join(rejected, key == rejected["rejected"], "left_anti")
 
 
 def document_site_quality(spark: SparkSession, root: str) -> DataFrame:

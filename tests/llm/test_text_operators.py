@@ -140,6 +140,25 @@ def test_benchmark_matches(spark):
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_documents_without_an_id_go_too(spark):
+    item = " ".join(f"w{n}" for n in range(15))
+    rows = [(None, item), (None, "a b c d"), (None, "A b c d"), (None, "other words here"), (None, "other words here"), (3, "a b c d")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    clean = decontaminate.drop_contaminated(docs, spark.createDataFrame([("1", item)], "item_id string, text string"))
+    assert sorted(r["text"] for r in clean.collect()) == sorted(text for _, text in rows[1:])
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()), key=str) == sorted(
+        [(3, "a b c d"), (None, item), (None, "other words here")], key=str)
+
+
+def test_bad_documents_without_an_id_go(spark):
+    texts = [f"plain words number {chr(97 + n % 26)} here" if n % 2 else "### buy $$$ now $$$" for n in range(200)]
+    docs = documents(spark, texts).withColumns({"source": F.lit("s"), "lang": F.lit(None).cast("string")})
+    labels = spark.createDataFrame([(n, int(n % 2 == 0), 0) for n in range(1, 120)], "doc_id bigint, quality int, toxic int")
+    some = docs.withColumn("doc_id", F.when(F.col("doc_id") < 150, F.col("doc_id")))
+    kept = site_quality.drop_low_quality(some, labels)
+    assert kept.count() == 100 and kept.where(F.col("text").startswith("#")).isEmpty()
+
+
 def test_later_passages_go(spark):
     words = [f"w{n}" for n in range(60)]
     docs = documents(spark, [" ".join(words), "start " + "  ".join(words[5:58]) + " end", *ODD])
