@@ -104,7 +104,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", s
     """``docs`` with an array of secrets ``(start, rank, kind, end)``, by start and kind.
 
     Positions count code points from 0, ``end`` excluded. Kind ``random`` has the
-    runs that the models add; they touch no span of a pattern.
+    runs that the models add; a run goes only if a pattern's span contains it whole.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     known = [_spans(text, pattern, kind, rank,
@@ -114,7 +114,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text", s
     both = F.struct(F.concat(*known).alias("known"), likely.alias("likely"))
     # A transform over one element names the two lists, so that neither is found again for each span.
     joined = F.transform(F.array(both), lambda f: F.array_sort(F.concat(f["known"], F.filter(
-        f["likely"], lambda s: ~F.exists(f["known"], lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))))))
+        f["likely"], lambda s: ~F.exists(f["known"], lambda k: (k["start"] <= s["start"]) & (s["end"] <= k["end"]))))))
     return docs.withColumn(spans_col, joined[0])
 
 

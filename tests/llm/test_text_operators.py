@@ -66,6 +66,16 @@ def test_secrets_and_masks(spark):
     assert masked[:3] == ['é [secret]" x', "[secret]", "password: short"] and masked[5:] == [None, ""]
 
 
+def test_runs_that_a_pattern_covers_in_part(spark):
+    access, rest = "AKIA" + "Z9" * 10, "Zk3+9QxT7bLmW2vRy8HcPa1Nf0Dg5Jt"  # made up for the test
+    docs = documents(spark, [f"a {access}/{rest} b", f"a {rest}{'0a' * 12}{rest} b", f"a token={rest} b"])
+    ratios = [1.0] * len(secrets.KEY_CHARACTERS) ** 2  # every run is likelier as a random string
+    rows = secrets.find_secrets(docs, ratios, spans_col="found").orderBy("doc_id").collect()
+    assert [[(s["kind"], s["start"], s["end"]) for s in r["found"]] for r in rows] == [
+        [("access", 2, 26), ("random", 2, 58)], [("random", 2, 88), ("hex", 33, 57)], [("assign", 2, 39)]]
+    assert [r["text"] for r in secrets.mask_secrets(docs, ratios).collect()] == ["a [secret] b"] * 3
+
+
 def test_page_layout():
     page = ("<title>t</title><h1>Head</h1><p>One<p>two<ul><li>a<li>b</ul><table><tr><td>x<td>1<tr><td>long<td>22</table>"
             "<div style='display: none'>no</div><script>no</script>")
