@@ -33,6 +33,8 @@ WINDOW_WORDS = 50
 BASE = 0x9E3779B97F4A7C15
 #: Windows that a task gathers before it sends them.
 BATCH_WINDOWS = 2_000_000
+#: Windows that a bucket holds on average, at most.
+BUCKET_WINDOWS = 8_000_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -100,12 +102,16 @@ def _unpacked(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([np.frombuffer(h, dtype=np.uint64) for h in rows["hashes"]]))
 
 
-def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """``(id, hashes)``: packed hashes of the windows of ``docs`` (id, text) that a smaller id holds too.
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for the windows of ``docs``: one for each shuffle partition, and more for large inputs."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    # A word and the blank after it take two bytes at least.
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // 2 // BUCKET_WINDOWS + 1)
 
-    There is one bucket for each shuffle partition.
-    """
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """``(id, hashes)``: packed hashes of the windows of ``docs`` (id, text) that a smaller id holds too."""
+    buckets = bucket_count(docs)
 
     def sent(ids: list[np.ndarray], hashes: list[np.ndarray]) -> pd.DataFrame:
         ids, hashes = np.concatenate(ids), np.concatenate(hashes)

@@ -183,3 +183,12 @@ def test_rules_do_not_depend_on_their_order(spark):
     assert [r["kept"] for r in rows] == [True] + [False] * (len(ODD) + 1)
     assert (rows[1]["n_words"], rows[1]["n_symbols"], rows[1]["n_repeat_words"]) == (180, 60, 180)
     assert quality_rules.judge_quality(docs.limit(0)).count() == 0
+
+
+def test_buckets_grow_with_the_input(spark, monkeypatch):
+    words = [f"w{n}" for n in range(400)]
+    docs = documents(spark, [" ".join(words), " ".join(words[50:350])]).select(F.col("doc_id").alias("id"), "text")
+    few = repeated_passages.drop_repeated_passages(docs, "id").orderBy("id").collect()
+    monkeypatch.setattr(repeated_passages, "BUCKET_WINDOWS", 20)
+    assert repeated_passages.bucket_count(docs) >= 600 // 20
+    assert repeated_passages.drop_repeated_passages(docs, "id").orderBy("id").collect() == few and few[1]["kept"] == ""
