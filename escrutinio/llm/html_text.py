@@ -3,20 +3,25 @@
 A tree builder closes the elements whose end tags HTML lets authors leave out, gives
 cells without a row one, and moves what stands in a table outside its cells before it.
 The renderer then leaves out what a browser hides, folds white space, sets blocks
-apart, marks list items and aligns the cells of tables in columns.
+apart and marks list items. Cells of a table keep their lines and stand in aligned
+columns, also where they span several rows or columns; a table with one cell in each
+row reads like the blocks in it.
 
 Odd input: a null page has null text, an empty one or one with nothing visible
-has empty text. Broken markup is read as far as it goes; elements nested deeper
-than ``MAX_DEPTH`` join the last level. Repeated rows give repeated results.
+has empty text, an empty table gives no rows. Broken markup is read as browsers do: a
+tag or comment that never ends hides the rest. Nesting may be of any depth and pages
+of any length; only the indent of lists stops growing at ``MAX_INDENT``. Repeated rows
+give repeated results. Other columns pass through, but ``text_col`` replaces its namesake.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
+from itertools import zip_longest
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +29,10 @@ from pyspark.sql import functions as F
 
 from ..tables import read_table
 
-MAX_DEPTH = 150
+#: Widest indent of list items, in characters.
+MAX_INDENT = 40
+#: Most columns and rows that HTML lets one cell span.
+MAX_COLSPAN, MAX_ROWSPAN = 1000, 65534
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = set("head script style template noscript title iframe object svg select datalist audio video canvas".split())
 #: Elements that may stand in a head; any other one, and text, ends an open head.
@@ -53,68 +61,137 @@ TABLE_PARENTS = {
 TABLE_FRAME = set("table colgroup thead tbody tfoot tr".split())
 #: Elements whose content belongs to no table around them.
 APART = {"template", "noscript", "iframe"}
+#: Elements whose content is text up to their end tag; that of the second kind has character references.
+RAW, ESCAPED = set("script style xmp iframe noembed noframes".split()), {"title", "textarea"}
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 _HIDING = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.I)
+_NAME = re.compile(r"[a-z][^ \t\n\r\f/>]*+", re.I)
+#: A name, if any is left in the tag, and an opening quote or a bare value.
+_ATTRIBUTE = re.compile(r"""[ \t\n\r\f/]*+(?:([^ \t\n\r\f/>][^ \t\n\r\f/>=]*+)
+                            (?:[ \t\n\r\f]*+=[ \t\n\r\f]*+(?:(["'])|([^ \t\n\r\f>]*+)))?+)?+""", re.X)
+_COMMENT_END = re.compile(r"--!?>")
+_REFERENCE_DIGITS = re.compile(r"&#0*(\d{1,8})\d*")
+
+
+def decoded(text: str) -> str:
+    """``text`` with its character references replaced; numbers beyond all characters give a replacement mark."""
+    return unescape(_REFERENCE_DIGITS.sub(r"&#\1", text)) if "&" in text else text
+
+
+def _whole_number(text: str | None, least: int, most: int, default: int) -> int:
+    """A number at the start of an attribute, within limits."""
+    digits = re.match(r"\s*(-?)0*([0-9]+)", text or "")
+    if not digits:
+        return default
+    return max(least, min(most, int(digits[1] + digits[2][:10])))
 
 
 @dataclass
 class Element:
     """An element with its child elements and texts in order."""
     tag: str
-    attributes: dict[str, str | None] = field(default_factory=dict)
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
-    #: Everything inside joins this element.
-    last: bool = False
 
     @property
     def hidden(self) -> bool:
-        return self.tag in HIDDEN or "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style") or ""))
+        return self.tag in HIDDEN or "hidden" in self.attributes or bool(_HIDING.search(self.attributes.get("style", "")))
 
     def find(self, tags: set[str]) -> Iterator[Element]:
         """Visible elements of the given tags, not looking inside them or inside other tables."""
-        for child in self.children:
+        waiting = self.children[::-1]
+        while waiting:
+            child = waiting.pop()
             if isinstance(child, Element) and not child.hidden:
                 if child.tag in tags:
                     yield child
                 elif child.tag != "table":
-                    yield from child.find(tags)
+                    waiting += child.children[::-1]
 
 
-class TreeBuilder(HTMLParser):
+class TreeBuilder:
     """Builds the tree of a page, with implied end tags."""
 
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.open = [Element("")]
-        #: Tags of open elements whose content joins the last level, which is this deep.
-        self.joined: Counter[str] = Counter()
-        self.last_level = 0
-
-    def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        #: Depths at which elements of a tag are open.
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def read(self, html: str) -> Element:
+        """Take a page in; returns the root of its tree."""
+        at = 0
+        while at < len(html):
+            tag = html.find("<", at)
+            if tag != at:
+                self.text(decoded(html[at:tag if tag >= 0 else len(html)]))
+                at = tag if tag >= 0 else len(html)
+                continue
+            if html.startswith("<!--", at):
+                end = _COMMENT_END.search(html, at + 2)
+                at = end.end() if end else len(html)
+            elif name := _NAME.match(html, at + 1):
+                at = self.start_tag(html, name[0].lower(), name.end())
+            elif name := html.startswith("</", at) and _NAME.match(html, at + 2):
+                _, at = self.attributes(html, name.end())
+                if at <= len(html):
+                    self.end_tag(name[0].lower())
+            elif html[at + 1:at + 2] in ("!", "?", "/") and at + 1 < len(html):
+                at = html.find(">", at) + 1 or len(html)
+            else:
+                self.text("<")
+                at += 1
+        return self.open[0]
+
+    @staticmethod
+    def attributes(html: str, at: int) -> tuple[dict[str, str], int]:
+        """Attributes of a tag and where it ends: past the page's end if it never does."""
+        found: dict[str, str] = {}
+        while True:
+            part = _ATTRIBUTE.match(html, at)
+            at = part.end()
+            if part[1] is None:
+                return found, at + 1
+            value = part[3] or ""
+            if part[2]:
+                end = html.find(part[2], at)
+                if end < 0:
+                    return found, len(html) + 1
+                value, at = html[at:end], end + 1
+            found.setdefault(part[1].lower(), decoded(value))
+
+    def start_tag(self, html: str, tag: str, at: int) -> int:
+        attributes, at = self.attributes(html, at)
+        if at > len(html):
+            return at
+        self.start(tag, attributes)
+        if (self.depths["svg"] or self.depths["math"]) and html[at - 2] == "/":
+            self.end_tag(tag)
+        elif tag in RAW or tag in ESCAPED:
+            end = re.compile(f"</{tag}(?=[ \\t\\n\\r\\f/>])", re.I).search(html, at)
+            content = html[at:end.start() if end else len(html)]
+            self.open[-1].children.append(decoded(content) if tag in ESCAPED else content)
+            at += len(content)
+        return at
+
+    def nearest(self, tags: set[str]) -> int:
+        """Depth of the innermost open element with one of the tags; 0 if there is none."""
+        return max((self.depths[t][-1] for t in tags if self.depths[t]), default=0)
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag not in IN_HEAD:
             self.end_head()
-        if not self.joined["table"]:
-            self.enter_table(tag)
-        ends, limits = IMPLIED_ENDS.get(tag, ((), ()))
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in ends:
-                self.close_from(depth)
-                break
-            if self.open[depth].tag in limits:
-                break
-        self.start(Element(tag, dict(attributes)))
+        self.enter_table(tag)
+        ends, limits = IMPLIED_ENDS.get(tag, (set(), set()))
+        if (depth := self.nearest(ends)) > self.nearest(limits):
+            self.close_from(depth)
+        self.push(Element(tag, attributes))
 
     def enter_table(self, tag: str) -> None:
         """Close what a part of a table ends, and open the row that a cell lacks; a table directly in another ends it."""
         if tag != "table" and tag not in TABLE_PARENTS:
             return
-        limits = APART | {"td", "th", "caption"} if tag == "table" else APART
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in limits:
-                return
-            if self.open[depth].tag == "table":
-                break
-        else:
+        depth = self.nearest({"table"})
+        if depth <= self.nearest(APART | {"td", "th", "caption"} if tag == "table" else APART):
             return
         if tag == "table":
             self.close_from(depth)
@@ -122,66 +199,40 @@ class TreeBuilder(HTMLParser):
         while len(self.open) > depth + 1 and self.open[-1].tag not in TABLE_PARENTS[tag]:
             self.close_from(len(self.open) - 1)
         if tag in ("td", "th") and self.open[-1].tag != "tr":
-            self.start(Element("tr"))
+            self.push(Element("tr"))
 
-    def start(self, element: Element) -> None:
-        """Add an element and open it, unless it is too deep; a table needs room for its cells."""
+    def push(self, element: Element) -> None:
+        """Add an element and open it."""
         self.add(element)
-        if element.tag in VOID:
-            return
-        inner, joined = self.open[-1], self.joined.total()
-        room = MAX_DEPTH - len(self.open) - (3 if element.tag == "table" else 0)
-        if room > 0 and not joined and not inner.last:
+        if element.tag not in VOID:
+            self.depths[element.tag].append(len(self.open))
             self.open.append(element)
-        elif element.hidden and not inner.last:
-            # One more level, so that hidden content does not join visible content.
-            element.last = True
-            self.open.append(element)
-        else:
-            if not joined:
-                self.last_level = len(self.open)
-            self.joined[element.tag] += 1
-            if element.tag in ("td", "th"):
-                self.add(" ")
 
     def add(self, node: Element | str) -> None:
         """Add to the last open element; what may not stand in a table goes before it."""
         parent = self.open[-1]
-        if parent.tag in TABLE_FRAME and not parent.last and (
-                node.tag not in TABLE_PARENTS if isinstance(node, Element) else _BLANKS.sub("", node)):
-            for depth in range(len(self.open) - 1, 0, -1):
-                if self.open[depth].tag == "table":
-                    # An open table is the last child of its parent.
-                    self.open[depth - 1].children.insert(-1, node)
-                    return
-                if self.open[depth].tag in APART:
-                    break
+        if parent.tag in TABLE_FRAME and (node.tag not in TABLE_PARENTS if isinstance(node, Element) else node.strip(" \t\n\r\f")):
+            depth = self.nearest({"table"})
+            if depth > self.nearest(APART):
+                # An open table is the last child of its parent.
+                self.open[depth - 1].children.insert(-1, node)
+                return
         parent.children.append(node)
 
     def close_from(self, depth: int) -> None:
-        del self.open[depth:]
-        if depth < self.last_level:
-            self.joined.clear()
+        while len(self.open) > depth:
+            self.depths[self.open.pop().tag].pop()
 
     def end_head(self) -> None:
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
 
-    def handle_endtag(self, tag: str) -> None:
-        if self.joined[tag]:
-            self.joined[tag] -= 1
-            # Keeps the words of joined cells and blocks apart.
-            self.add(Element("div") if tag in SPACED or tag in PLAIN else " " if tag in ("td", "th") else "")
-            return
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag == tag:
-                self.close_from(depth)
-                break
-            if self.open[depth].tag == "table" and tag not in ("body", "html"):
-                break
-
-    def handle_data(self, data: str) -> None:
-        if _BLANKS.sub("", data):
+    def end_tag(self, tag: str) -> None:
+        if (depth := self.nearest({tag})) > (0 if tag in ("body", "html", "table") else self.nearest({"table"})):
+            self.close_from(depth)
+
+    def text(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
             self.end_head()
         self.add(data)
 
@@ -193,6 +244,9 @@ class Page:
         self.lines: list[str] = []
         self.parts: list[str] = []
         self.gap = False
+        self.indent = 0
+        #: What the next line begins with instead of the indent.
+        self.marker: str | None = None
 
     def write(self, text: str, keep_blanks: bool = False) -> None:
         if keep_blanks:
@@ -209,43 +263,136 @@ class Page:
         self.parts = []
         line = line.rstrip() if empty or keep_blanks else re.sub(" {2,}", " ", line).strip(" ")
         if line or empty:
-            self.add([line])
-
-    def add(self, lines: list[str]) -> None:
-        if any(lines):
-            if self.gap and self.lines:
-                self.lines.append("")
-            self.gap = False
-        self.lines += lines
+            self.add(line)
+
+    def add(self, line: str) -> None:
+        if self.marker is not None:
+            line, self.marker, self.gap = self.marker + line, None, False
+        elif line:
+            self.open_gap()
+            line = " " * self.indent + line
+        self.lines.append(line)
+
+    def open_gap(self) -> None:
+        if self.gap and self.lines:
+            self.lines.append("")
+        self.gap = False
 
     def block(self, spaced: bool) -> None:
         self.end_line()
         self.gap |= spaced
 
+    def finished(self) -> list[str]:
+        self.end_line()
+        while self.lines and not self.lines[-1]:
+            self.lines.pop()
+        return self.lines
+
 
-def _list_item(item: Element, marker: str) -> list[str]:
-    lines = render(item) or [""]
-    return [marker + lines[0], *(" " * len(marker) + line if line else "" for line in lines[1:])]
+#: A step of the renderer; it yields the steps inside it, so that deep nesting needs no deep calls.
+Step = Generator["Step", None, None]
 
 
-def _table(table: Element) -> list[str]:
-    """One line for each row; columns are as wide as their widest cell, two blanks apart."""
-    rows = []
-    for row in table.find({"tr"}):
-        cells: list[str] = []
-        for cell in row.find({"td", "th"}):
-            cells.append(" ".join(filter(None, map(str.strip, render(cell)))))
-            span = cell.attributes.get("colspan") or ""
-            cells += [""] * (min(int(span), 100) - 1 if span.isascii() and span.isdigit() else 0)
-        rows.append(cells)
-    widths = [max(len(row[i]) if i < len(row) else 0 for row in rows) for i in range(max(map(len, rows), default=0))]
-    lines = ["  ".join(cell.ljust(width) for cell, width in zip(row, widths)).rstrip() for row in rows]
-    captions = [line for caption in table.find({"caption"}) for line in render(caption)]
-    return captions + [line for line in lines if line]
+def _list_item(item: Element, marker: str, page: Page) -> Step:
+    page.block(False)
+    if page.marker is None:
+        page.open_gap()
+        page.marker = " " * page.indent
+    page.marker += marker
+    before, page.indent = page.indent, min(page.indent + len(marker), MAX_INDENT)
+    yield _flow(item, page, False)
+    page.end_line()
+    if page.marker is not None:
+        page.add("")
+    page.indent, page.gap = before, False
 
 
-def _flow(element: Element, page: Page, keep_blanks: bool) -> None:
-    number = int(start) if (start := element.attributes.get("start") or "").isdecimal() else 1
+@dataclass
+class Cell:
+    """A cell's place in the grid of a table, and its lines."""
+    row: int
+    column: int
+    after: int
+    lines: list[str]
+
+
+def place_cells(rows: list[list[tuple[int, int]]]) -> list[list[int]]:
+    """First column of each cell, given as ``(columns, rows)`` that it spans; cells move past those from rows above."""
+    taken: list[tuple[int, int, int]] = []  # (first column, column after, row after), by column
+    places = []
+    for number, row in enumerate(rows):
+        taken = [t for t in taken if t[2] > number]
+        column, at, own, places_here = 0, 0, [], []
+        for columns, height in row:
+            while at < len(taken) and taken[at][0] <= column:
+                column = max(column, taken[at][1])
+                at += 1
+            places_here.append(column)
+            if height > 1:
+                own.append((column, column + columns, number + height))
+            column += columns
+        places.append(places_here)
+        if own:
+            taken = sorted(taken + own)
+    return places
+
+
+def _table(table: Element, page: Page) -> Step:
+    for caption in table.find({"caption"}):
+        page.block(False)
+        yield _flow(caption, page, False)
+        page.block(False)
+    rows = [list(row.find({"td", "th"})) for row in table.find({"tr"})]
+    if max(map(len, rows), default=0) < 2:
+        for row in rows:
+            for cell in row:
+                page.block(False)
+                yield _flow(cell, page, False)
+                page.block(False)
+        return
+    spans = [[(_whole_number(c.attributes.get("colspan"), 1, MAX_COLSPAN, 1),
+               _whole_number(c.attributes.get("rowspan"), 0, MAX_ROWSPAN, 1) or MAX_ROWSPAN) for c in row] for row in rows]
+    cells = []
+    for number, (row, places) in enumerate(zip(rows, place_cells(spans))):
+        for cell, column, (columns, _) in zip(row, places, spans[number]):
+            inside = Page()
+            yield _flow(cell, inside, False)
+            cells.append(Cell(number, column, column + columns, inside.finished()))
+    left = _column_places(cells)
+    by_row = defaultdict(list)
+    for cell in cells:
+        by_row[cell.row].append(cell)
+    for number in range(len(rows)):
+        row = by_row[number]
+        if any(cell.lines for cell in row):
+            for line in zip_longest(*(cell.lines for cell in row), fillvalue=""):
+                shown = ""
+                for cell, text in zip(row, line):
+                    if text:
+                        shown = shown.ljust(left[cell.column]) + text
+                page.add(shown)
+
+
+def _column_places(cells: list[Cell]) -> dict[int, int]:
+    """Where each column's text begins: two blanks after the widest cell that ends before it."""
+    ending = defaultdict(list)
+    columns = sorted({cell.column for cell in cells})
+    following = dict(zip(columns, range(1, len(columns) + 1)))
+    for cell in cells:
+        at = following[cell.column]
+        while at < len(columns) and columns[at] < cell.after:
+            at += 1
+        if at < len(columns):
+            ending[columns[at]].append(cell)
+    left: dict[int, int] = {}
+    for number, column in enumerate(columns):
+        left[column] = max([left[columns[number - 1]] if number else 0,
+                            *(left[cell.column] + max(map(len, cell.lines), default=0) + 2 for cell in ending[column])])
+    return left
+
+
+def _flow(element: Element, page: Page, keep_blanks: bool) -> Step:
+    number = _whole_number(element.attributes.get("start"), -10 ** 9, 10 ** 9, 1)
     for child in element.children:
         if isinstance(child, str):
             page.write(child, keep_blanks)
@@ -254,43 +401,40 @@ def _flow(element: Element, page: Page, keep_blanks: bool) -> None:
         elif child.tag == "br":
             page.end_line(empty=True)
         elif child.tag == "li":
-            page.block(False)
-            page.add(_list_item(child, f"{number}. " if element.tag == "ol" else "- "))
+            yield _list_item(child, f"{number}. " if element.tag == "ol" else "- ", page)
             number += 1
         elif child.tag == "table":
             page.block(True)
-            page.add(_table(child))
+            yield _table(child, page)
             page.block(True)
         elif child.tag in SPACED or child.tag in PLAIN:
             page.block(child.tag in SPACED)
-            _flow(child, page, keep_blanks or child.tag == "pre")
+            yield _flow(child, page, keep_blanks or child.tag == "pre")
             if child.tag == "pre":
                 page.end_line(keep_blanks=True)
             page.block(child.tag in SPACED)
         else:
             if child.tag == "img" and child.attributes.get("alt"):
                 page.write(child.attributes["alt"])
-            _flow(child, page, keep_blanks or child.tag == "textarea")
+            yield _flow(child, page, keep_blanks or child.tag == "textarea")
 
 
 def render(element: Element) -> list[str]:
     """Lines of an element's visible text."""
     page = Page()
-    _flow(element, page, keep_blanks=False)
-    page.end_line()
-    while page.lines and not page.lines[-1]:
-        page.lines.pop()
-    return page.lines
+    steps = [_flow(element, page, keep_blanks=False)]
+    while steps:
+        inner = next(steps[-1], None)
+        if inner is None:
+            steps.pop()
+        else:
+            steps.append(inner)
+    return page.finished()
 
 
 def visible_text(html: str | None) -> str | None:
     """What a reader sees of a page."""
-    if html is None:
-        return None
-    builder = TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    return "\n".join(render(builder.open[0])).strip("\n")
+    return None if html is None else "\n".join(render(TreeBuilder().read(html))).strip("\n")
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

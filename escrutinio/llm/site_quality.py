@@ -11,7 +11,8 @@ its section says.
 Odd input: a null text has no words and is judged by its site and shape alone.
 Null hosts form one site, null sections one section of their host. Labels that
 are null leave a document out of training unless the other label condemns it.
-Without labels of both kinds every document scores the prior and is kept.
+Without labels of both kinds every document scores the prior and is kept. An empty
+table gives no rows, equal rows score alike, and other columns pass unread.
 """
 
 from __future__ import annotations
@@ -77,14 +78,16 @@ def fit_weights(rows: np.ndarray, good: np.ndarray) -> np.ndarray:
 
 
 def learn_features(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   training_docs: int = TRAINING_DOCS) -> tuple[float, dict[str, float]]:
+                   training_docs: int = TRAINING_DOCS, max_features: int = MAX_FEATURES) -> tuple[float, dict[str, float]]:
     """Log odds of a document without telling features, and what each of these adds.
 
     ``labels`` holds ``(id, good)``. At most ``training_docs`` labels are used,
-    those with the smallest hashes of their ids.
+    those with the smallest hashes of their ids, and the ``max_features`` features
+    that favour one side most.
     """
     chosen = labels.where("good IS NOT NULL AND id IS NOT NULL").orderBy(F.xxhash64("id"), "id", "good").limit(training_docs)
-    sample = docs.join(F.broadcast(chosen), docs[id_col] == chosen["id"]).select(docs[text_col].alias("text"), "good")
+    texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
+    sample = texts.join(F.broadcast(chosen), F.col("doc") == F.col("id")).select("text", "good")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         good, bad = Counter(), Counter()
@@ -103,7 +106,7 @@ def learn_features(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     seen = F.col("good") + F.col("bad")
     deviation = F.abs(F.col("good") - seen * share) / F.sqrt(seen * share * (1 - share))
     telling = [row["feature"] for row in counts.where((F.col("feature") != "") & (deviation >= MIN_DEVIATION))
-               .orderBy(F.desc(deviation), "feature").limit(MAX_FEATURES).collect()]
+               .orderBy(F.desc(deviation), "feature").limit(max_features).collect()]
     places = {name: n for n, name in enumerate(telling)}
 
     @F.pandas_udf("array<int>")

@@ -4,6 +4,7 @@ All texts, links and credentials here are made up for the tests.
 """
 
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def test_content_ends_an_open_head():
 def test_all_text_of_a_table_is_kept():
     pages = {"<table><td>x<td>y</table>": "x  y", "<table><tr><td>a</tr><td>b</table>": "a\nb",
              "<table>one<tr>two<td>x</td><p>three</p><td>y</table>end": "onetwo\n\nthree\n\nx  y\n\nend",
-             "<table><caption>c<tr><td>x<table><tr><td>y</table>z</table>": "c\nx y z", "<table><tr><td>x<tr><table><td>y</table>": "x\n\ny",
+             "<table><caption>c<tr><td>x<table><tr><td>y</table>z</table>": "c\nx\n\ny\n\nz", "<table><tr><td>x<tr><table><td>y</table>": "x\n\ny",
              "<table><template><tr><td>no</template><tr><td>x</table>": "x"}
     assert {page: html_text.visible_text(page) for page in pages} == pages
     for nested in ("<table><tr><td>", "<table><tbody><tr><td>", "<table><td><div>", "<table><tr><td><b><i>"):
@@ -101,6 +102,25 @@ def test_all_text_of_a_table_is_kept():
             assert html_text.visible_text(deep).split() == [*(f"w{n}" for n in range(200)), "last"]
 
 
+def test_any_page_gives_text_in_linear_time():
+    digits = "9" * 5000
+    pages = {"a <![ b> c": "a  c".replace("  ", " "), "<![x]>y": "y", f"<table><tr><td colspan={digits}>a<td>b</table>": "a  b", f"<ol start={digits}><li>x</ol>": "1000000000. x",
+             f"&#{digits}; x": "\ufffd x", f"&#{'0' * 5000}65;": "A", "a<b": "a", "a < b": "a < b", "x<a href='y>z": "x", "x<!-- y": "x"}
+    assert {page: html_text.visible_text(page) for page in pages} == pages
+    for unit in ("<a ", "<!--", "<div>x", "<table><tr><td>x", "<ul><li>x", "<b>x", "</p>", "<", "<td rowspan=0>x"):
+        began = time.process_time()
+        text = html_text.visible_text(unit * 20_000)
+        assert time.process_time() - began < 20 and text.count("x") == (20_000 if unit.endswith("x") else 0)
+
+
+def test_cells_keep_their_lines_and_columns():
+    page = ("<table><tr><td><p>One<p>Two<ul><li>a<li>b</ul><td>right<tr><td rowspan=2>tall<td>1<tr><td>2"
+            "<tr><td colspan=2>over both columns<tr><td>x<td>y</table>")
+    assert html_text.visible_text(page).split("\n") == [
+        "One   right", "", "Two", "", "- a", "- b", "tall  1", "      2", "over both columns", "x     y"]
+    assert html_text.visible_text("<table><tr><td><p>One<p>Two<ul><li>a<li>b</ul></table>") == "One\n\nTwo\n\n- a\n- b"
+
+
 def test_languages_without_and_with_examples(spark):
     docs = documents(spark, ["the thing that they think", "der die das ist nicht", "123 !", None])
     labelled = spark.createDataFrame([("this is the other thing", "en"), ("das ist der und nicht die", "de"), (None, "fr")], "text string, lang string")
@@ -150,6 +170,27 @@ def test_benchmark_matches(spark):
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).agg(F.sum("n_hit")).first()[0] == 0
 
 
+def test_contamination_equals_brute_force(spark):
+    """Items that repeat words, windows and each other, against every window looked up in every document."""
+    pick = random.Random(6)
+    texts = [" ".join(pick.choice("ab") for _ in range(pick.randint(0, 40))) for _ in range(60)] + ["z " * 3000, "z " * 20]
+    items = [(str(n), " ".join(pick.choice("ab") for _ in range(pick.randint(1, 8)))) for n in range(8)]
+    items += [("twin", items[0][1]), ("many", "z " * 400), ("few", "z z"), (None, "b b b"), ("none", "--")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    found = decontaminate.find_contamination(documents(spark, texts), benchmark, window_words=4).orderBy("id").collect()
+    for text, row in zip(texts, found):
+        words, hit, held = text.split(), set(), set()
+        for name, item in items:
+            tested = item.replace("-", "").split()
+            size = min(4, len(tested))
+            for window in {tuple(tested[i:i + size]) for i in range(len(tested) - size + 1)} if tested else ():
+                for at in range(len(words) - size + 1):
+                    if tuple(words[at:at + size]) == window:
+                        hit.update(range(at, at + size))
+                        held.add(name)
+        assert (row["n_words"], row["n_hit"], row["items"]) == (len(words), len(hit), sorted(held - {None}))
+
+
 def test_documents_without_an_id_go_too(spark):
     item = " ".join(f"w{n}" for n in range(15))
     rows = [(None, item), (None, "a b c d"), (None, "A b c d"), (None, "other words here"), (None, "other words here"), (3, "a b c d")]
