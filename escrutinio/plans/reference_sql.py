@@ -274,12 +274,30 @@ SELECT 'votes', count(*),
   count(DISTINCT (tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion)),
   count(DISTINCT (tipo_eleccion, anno, mes)) FROM v"""
 
+def _release_at(moment: str) -> str:
+    """Vote facts over the station rows that landed before a moment."""
+    rows = f"FROM (SELECT * FROM station_results WHERE loaded_at < TIMESTAMP '{moment}')"
+    return VOTES_ROLLUP_SQL.replace("FROM station_results", rows)
+
+
+RELEASE_CHANGES_SQL = f"""
+WITH a AS ({_release_at('2019-06-05 00:00:00')}), b AS ({_release_at('2019-06-12 00:00:00')}),
+sides AS (SELECT *, 'a' AS side FROM a UNION ALL SELECT *, 'b' FROM b),
+facts AS (
+  SELECT * EXCLUDE (side, votos), count(*) FILTER (side = 'a') AS olds, count(*) FILTER (side = 'b') AS news,
+         max(votos) FILTER (side = 'a') AS votos_antes, max(votos) FILTER (side = 'b') AS votos_despues
+  FROM sides GROUP BY ALL)
+SELECT * EXCLUDE (olds, news, votos_antes, votos_despues),
+       CASE WHEN olds = 0 THEN 'added' WHEN news = 0 THEN 'removed' ELSE 'changed' END AS cambio, votos_antes, votos_despues
+FROM facts WHERE olds <> news OR votos_antes IS DISTINCT FROM votos_despues"""
+
 ORACLE_SQL: dict[str, str] = {
     "station_clean": STATION_CLEAN_SQL,
     "station_turnout": STATION_TURNOUT_SQL,
     "turnout_rollup": TURNOUT_ROLLUP_SQL,
     "run_national_feed": TURNOUT_ROLLUP_SQL,
     "votes_rollup": VOTES_ROLLUP_SQL,
+    "release_changes": RELEASE_CHANGES_SQL,
     "overseas_turnout": OVERSEAS_TURNOUT_SQL,
     "residual_party_votes": RESIDUAL_PARTY_VOTES_SQL,
     "station_group_totals": STATION_GROUP_TOTALS_SQL,

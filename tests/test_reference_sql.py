@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from escrutinio.plans import (elections, exports, national, parties, quality, reference_sql, regional, seats,
+from escrutinio.plans import (changes, elections, exports, national, parties, quality, reference_sql, regional, seats,
                               territories)
 
 from .conftest import assert_same_rows, data_root
 
 QUERIES = {"split_party_label": regional.split_party_label_query}
-for module in (national, parties, elections, territories, quality, regional, seats, exports):
+for module in (national, parties, elections, territories, quality, regional, seats, exports, changes):
     for name in reference_sql.ORACLE_SQL:
         if hasattr(module, name) and name not in QUERIES:
             QUERIES[name] = getattr(module, name)

@@ -13,7 +13,8 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from escrutinio.plans import named_territories, national, reference_gaps, release, seat_facts, seats, territories
+from escrutinio.plans import changes, exports, named_territories, national, reference_gaps, release, seat_facts, seats, territories
+from escrutinio.sinks.releases import read_release, verify_release
 
 from .conftest import data_root
 
@@ -131,13 +132,18 @@ def test_corrections_replace_labels_in_their_election_only(spark):
 
 
 def test_release_is_published_twice_with_the_same_facts(spark, tmp_path):
-    root = data_root("sf0.001")
+    root, out = data_root("sf0.001"), str(tmp_path)
     sizes = []
     for _ in range(2):  # publishing again replaces
-        paths = release.write_full_release(spark, root, str(tmp_path))
-        facts = spark.read.parquet(paths["votos_territoriales"])
+        release.write_full_release(spark, root, out)
+        facts = read_release(spark, out, "votos_territoriales")
         sizes.append((facts.count(), facts.agg(F.sum("votos"), F.sum("representantes")).first()))
-        assert facts.join(spark.read.parquet(paths["partidos"]), facts["partido_id"] == F.col("id"), "left_anti").isEmpty()
+        assert facts.join(read_release(spark, out, "partidos"), facts["partido_id"] == F.col("id"), "left_anti").isEmpty()
     assert sizes[0] == sizes[1]
-    manifest = spark.read.parquet(f"{tmp_path}/manifiesto")
-    assert manifest.where("key LIKE 'votos_territoriales/%'").count() > 0
+    assert verify_release(spark, out, exports.TABLE_KEYS).where("NOT ok").isEmpty()
+    assert changes.published_changes(spark, out).isEmpty()
+    left_out = {t: {r["reason"] for r in read_release(spark, out, t).select("reason").distinct().collect()}
+                for t in ("revision_votos", "revision_resumen")}
+    reasons = {"no election", "no label", "unknown territory"}
+    assert left_out["revision_votos"] and left_out["revision_votos"] | left_out["revision_resumen"] <= reasons
+    assert read_release(spark, out, "comprobaciones").where("severity = 'error' AND violations > 0").isEmpty()
