@@ -274,6 +274,22 @@ SELECT 'votes', count(*),
   count(DISTINCT (tipo_eleccion, anno, mes, nivel, codigo_ccaa, codigo_provincia, codigo_municipio, codigo_distrito, codigo_seccion)),
   count(DISTINCT (tipo_eleccion, anno, mes)) FROM v"""
 
+DEVIATING_STATIONS_SQL = f"""WITH {CLEAN_STATION_ROWS}, {STATION_VOTES},
+v AS (SELECT * REPLACE (coalesce(votos, 0) AS votos), struct_pack(s := siglas, d := denominacion) AS party
+      FROM votes WHERE NOT overseas AND (siglas IS NOT NULL OR denominacion IS NOT NULL)),
+s AS (SELECT {STATION}, sum(votos) AS own FROM v GROUP BY ALL),
+parties AS (SELECT DISTINCT tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio, party FROM v),
+grid AS (SELECT s.*, p.party FROM s JOIN parties p USING (tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio)),
+mine AS (SELECT g.*, coalesce(v.votos, 0) AS votos FROM grid g LEFT JOIN v
+         ON (g.tipo_eleccion, g.anno, g.mes, g.codigo_ccaa, g.codigo_provincia, g.codigo_municipio, g.codigo_distrito, g.codigo_seccion, g.codigo_mesa)
+          = (v.tipo_eleccion, v.anno, v.mes, v.codigo_ccaa, v.codigo_provincia, v.codigo_municipio, v.codigo_distrito, v.codigo_seccion, v.codigo_mesa)
+         AND g.party IS NOT DISTINCT FROM v.party),
+rest AS (SELECT *, sum(votos) OVER (PARTITION BY tipo_eleccion, anno, mes, codigo_ccaa, codigo_provincia, codigo_municipio, party) - votos AS others FROM mine),
+total AS (SELECT *, sum(others) OVER (PARTITION BY {STATION}) AS all_others FROM rest)
+SELECT {STATION}, CAST(own AS BIGINT) AS votos, sum(abs(votos / own - others / all_others)) / 2 AS distancia
+FROM total WHERE own > 0 AND all_others > 0 GROUP BY {STATION}, own"""
+
+
 def _release_at(moment: str) -> str:
     """Vote facts over the station rows that landed before a moment."""
     rows = f"FROM (SELECT * FROM station_results WHERE loaded_at < TIMESTAMP '{moment}')"

@@ -42,7 +42,8 @@ def station_state_updates(raw: DataFrame) -> DataFrame:
         F.bool_or("overseas").alias("overseas"))
 
 
-def _log_writer(log_path: str):
+def log_writer(log_path: str):
+    """Writes each micro-batch to its own folder of a log, replacing it if the batch runs again."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(LOG_PARTITION, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(LOG_PARTITION).parquet(log_path))
@@ -63,7 +64,7 @@ def run_station_stream(spark: SparkSession, landing: str, log_path: str, checkpo
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
               .option("pathGlobFilter", file_glob).parquet(landing))
     query = (station_state_updates(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint).foreachBatch(_log_writer(log_path))
+             .option("checkpointLocation", checkpoint).foreachBatch(log_writer(log_path))
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
