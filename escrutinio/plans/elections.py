@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import parse_spanish_date
 from ..operators.relational import dense_ids
+from ..sinks.files import write_parquet_table
 from ..tables import read_table
 
 # Election types by their calendar name (lower case, accents removed).
@@ -41,10 +42,6 @@ SUSPENDED_DATES = ["2020-04-05"]
 ELECTION_KEY = ["tipo_eleccion", "year", "mes", "codigo_ccaa", "numero_vuelta"]
 
 
-class UnparseableDates(RuntimeError):
-    """The calendar holds dates that are not dates; the rows are named."""
-
-
 def _fold(c) -> F.Column:
     """Lower case, accents removed, blanks collapsed: the key for name lookups."""
     x = F.lower(F.trim(F.regexp_replace(c, r"(?U)\s+", " ")))
@@ -73,18 +70,9 @@ def spanish_date_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_calendar(read_calendar(spark, root))
 
 
-def build_elections(calendar: DataFrame, strict: bool = False) -> DataFrame:
-    """The elections dimension from a calendar.
-
-    Rows whose date cannot be read are named in an error when ``strict``;
-    otherwise they are left out (they cannot be placed on the calendar).
-    """
+def build_elections(calendar: DataFrame) -> DataFrame:
+    """The elections dimension from a calendar; rows without a readable date are left out."""
     parsed = parse_calendar(calendar)
-    if strict:
-        bad = parsed.where(F.col("fecha_parsed").isNull()).limit(50).collect()
-        if bad:
-            raise UnparseableDates("calendar dates that are not dates: " + "; ".join(
-                f"{r['tipo_eleccion']}/{r['ccaa']}/{r['fecha']!r}" for r in bad))
     typed = parsed.where(F.col("fecha_parsed").isNotNull()).select(
         _lookup(ELECTION_TYPES, _fold(F.col("tipo_eleccion"))).alias("tipo_eleccion"),
         _lookup(REGION_CODES, _fold(F.col("ccaa"))).alias("codigo_ccaa"),
@@ -106,9 +94,16 @@ def elections_dimension(spark: SparkSession, root: str) -> DataFrame:
     return build_elections(read_calendar(spark, root))
 
 
+def unreadable_dates(calendar: DataFrame) -> DataFrame:
+    """Calendar rows that give no date, such as elections not called yet."""
+    return parse_calendar(calendar).where("fecha_parsed IS NULL").drop("fecha_parsed")
+
+
 def write_elections_dimension(spark: SparkSession, root: str, out: str) -> str:
-    """Build the dimension strictly (any unreadable date stops) and write it."""
-    build_elections(read_calendar(spark, root), strict=True).write.mode("overwrite").parquet(out)
+    """Write the dimension (``elecciones``) and the calendar rows without a readable date (``revision_fechas``)."""
+    calendar = read_calendar(spark, root)
+    write_parquet_table(unreadable_dates(calendar), f"{out}/revision_fechas")
+    write_parquet_table(build_elections(calendar), f"{out}/elecciones")
     return out
 
 
