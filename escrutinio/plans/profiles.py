@@ -29,6 +29,8 @@ from ..tables import read_table
 from . import national as N
 from . import regional as R
 
+#: Region code of profiles that cover every region.
+ALL_REGIONS = "99"
 LAYOUTS = ("stations", "workbook", "pseudo_party", "json", "provisional")
 
 
@@ -155,6 +157,11 @@ def station_feed(rows: DataFrame, profile: FeedProfile, levels=STANDARD_LEVELS)
     return FeedOutput(info, votos)
 
 
+def _of_region(rows: DataFrame, profile: FeedProfile) -> DataFrame:
+    """Rows of the profile's region; a profile for all regions keeps every row."""
+    return rows if profile.region == ALL_REGIONS else rows.where(F.col("codigo_ccaa") == profile.region)
+
+
 def workbook_feed(data_cells: DataFrame, profile: FeedProfile) -> FeedOutput:
     """Workbook cells to turnout and vote facts under the profile's rules."""
     st = R.station_records(data_cells)
@@ -164,7 +171,7 @@ def workbook_feed(data_cells: DataFrame, profile: FeedProfile) -> FeedOutput:
         "codigo_seccion", F.col("censo").alias("censo_ine"), F.col("votos").alias("votos_validos"),
         (F.col("censo") - F.col("votos") - F.col("nulos")).alias("abstenciones"),
         F.col("blancos").alias("votos_blancos"), F.col("nulos").alias("votos_nulos"))
-    st = st.withColumn("overseas", profile.overseas.column(available=set(st.columns)))
+    st = _of_region(st, profile).withColumn("overseas", profile.overseas.column(available=set(st.columns)))
     if profile.abstention == "clamp":
         info = _turnout(st, ["year"], profile, R.WORKBOOK_LEVELS)
     else:
@@ -181,7 +188,7 @@ def workbook_feed(data_cells: DataFrame, profile: FeedProfile) -> FeedOutput:
         "year", R.region_of_province(F.col("codigo_provincia")).alias("codigo_ccaa"),
         "codigo_provincia", "codigo_municipio", pad_code("codigo_distrito", 2).alias("codigo_distrito"),
         "codigo_seccion", "siglas", "votos")
-    votes = votes.where(~profile.overseas.column(available=set(votes.columns)))
+    votes = _of_region(votes, profile).where(~profile.overseas.column(available=set(votes.columns)))
     votos = rollup_levels(votes, ["year", "siglas"], ["votos"], levels=R.WORKBOOK_LEVELS)
     return FeedOutput(info, votos)
 
@@ -197,9 +204,7 @@ def run_feed(spark: SparkSession, root: str, profile: FeedProfile | str) -> Feed
     p = PROFILES[profile] if isinstance(profile, str) else profile
     if p.layout == "stations":
         rows = N.clean_station_rows(N.read_station_feed(spark, root))
-        if p.region != "99":
-            rows = rows.where(F.col("codigo_ccaa") == p.region)
-        return station_feed(rows, p)
+        return station_feed(_of_region(rows, p), p)
     if p.layout == "workbook":
         return workbook_feed(R.promote_header(R.read_cells(spark, root)), p)
     if p.layout == "pseudo_party":

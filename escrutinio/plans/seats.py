@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import pad_code
 from ..functions.text import normalize_label
+from ..operators.rollup import CCAA, MUNICIPIO, PROVINCIA
+from ..session import materialize
 from ..tables import read_table
 from . import national as N
 from . import territories as T
@@ -248,17 +250,30 @@ def audit_units(units: DataFrame, summary: DataFrame, province_seats: DataFrame)
         (~invalid & (F.col("seats_available") != F.col("seats_won"))).alias("mismatched"))
 
 
+def town_labels(rows: DataFrame) -> DataFrame:
+    """Label pairs per election and municipality: the part of the station feed that seats need.
+
+    ``resident`` tells whether any row is a resident one, ``overseas`` whether no
+    station gives the pair resident votes.
+    """
+    stations = rows.groupBy(*N.STATION, *LABELS).agg(F.bool_or("overseas").alias("away"), F.bool_and("overseas").alias("all_away"))
+    return stations.groupBy(*ELECTION, "codigo_ccaa", "codigo_provincia", "codigo_municipio", *LABELS).agg(
+        F.bool_or(~F.col("all_away")).alias("resident"), F.bool_and("away").alias("overseas"))
+
+
 def _audit(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    rows = _station_rows(spark, root)
+    """Audited units, seats per matched party, and the label pairs of each municipality; the station feed is read once."""
+    labels = materialize(town_labels(_station_rows(spark, root)))
+    rows = labels.where("resident").withColumn("overseas", F.lit(False))
     mapping = _mapping(spark, root)
     sheets = read_seat_sheets(spark, root)
     units = allocation_units(rows, mapping)
     resolved = resolve_sheets(sheets, observed_territories(rows, mapping))
     prov_rows = resolved.where((F.col("nivel") == "provincia") & (F.col("tipo_eleccion") != "E")
                                & F.col("representantes").isNotNull())
-    totals, _ = cascade_match(prov_rows, vote_parties(N.station_votes(rows)))
+    totals, _ = cascade_match(prov_rows, vote_parties(labels))
     audit = audit_units(units, summarize_sheets(sheets), totals)
-    return audit, totals, rows
+    return audit, totals, labels
 
 
 def seat_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -276,14 +291,14 @@ def pending_seat_lists(spark: SparkSession, root: str) -> DataFrame:
     representantes_muni (every vote party of a unit whose seats won are
     missing, not positive, or differ from the seats available).
     """
-    audit, _, rows = _audit(spark, root)
+    audit, _, labels = _audit(spark, root)
     side = F.when(F.col("nivel") == "municipio", F.lit("muni")).otherwise(F.lit("prov"))
     nrep = audit.where(F.col("invalid_available")).select(
         F.concat(F.lit("nrepresentantes_"), side).alias("lista"), *UNIT_KEY,
         F.lit(None).cast("string").alias("siglas"), F.lit(None).cast("string").alias("denominacion"),
         "seats_available", "seats_won")
     bad_won = audit.where(F.col("absent_won") | F.col("mismatched"))
-    res_votes = N.station_votes(rows).where(~F.col("overseas"))
+    res_votes = labels.where(~F.col("overseas"))
     parties_prov = res_votes.select(*ELECTION, "codigo_provincia", *LABELS).distinct()
     parties_muni = res_votes.select(*ELECTION, "codigo_provincia", "codigo_municipio", *LABELS).distinct()
     rep_prov = bad_won.where(F.col("nivel") != "municipio").join(
@@ -373,15 +388,16 @@ def unit_party_seats(audit_totals: DataFrame, sheets: DataFrame, units: DataFram
 def seat_propagation(spark: SparkSession, root: str) -> DataFrame:
     """Seat totals copied to complete ancestors: one row per ancestor (party null)
     with seats available, plus one row per ancestor and party with seats won."""
-    audit, totals, rows = _audit(spark, root)
+    audit, totals, _ = _audit(spark, root)
+    rows = _station_rows(spark, root)
     sheets = read_seat_sheets(spark, root)
-    mapping = _mapping(spark, root)
-    units = allocation_units(rows, mapping)
-    closure = T.ancestor_closure_of(T.parent_edges(T.build_territories(
-        rows.where(~F.col("overseas")).select(*N.CODES).distinct(), T.read_constituency_map(spark, root))))
-    stations = N.station_figures(rows)
-    turnout = N.turnout_facts(stations)
-    votes = N.vote_facts(N.station_votes(rows))
+    units = audit.select(*UNIT_KEY)
+    territories = T.build_territories(rows.where(~F.col("overseas")).select(*N.CODES).distinct(), T.read_constituency_map(spark, root))
+    # Seats are given to municipalities and above, so the levels below stay out.
+    closure = materialize(T.ancestor_closure_of(T.parent_edges(materialize(territories.where(~F.col("tipo").isin("distrito", "seccion"))))))
+    levels = (MUNICIPIO, PROVINCIA, CCAA)
+    turnout = N.turnout_facts(N.station_figures(rows), levels)
+    votes = materialize(N.vote_facts(N.station_votes(rows), levels))
     complete, party = propagate_seats(audit, unit_party_seats(totals, sheets, units), closure, turnout, votes)
     return (complete.select(*ELECTION, "ancestor_tipo", "ancestor_codigo_completo",
                             F.lit(None).cast("string").alias("siglas"),

@@ -32,7 +32,7 @@ def test_national_profile_reproduces_the_national_feed(spark):
 
 def test_workbook_profile_without_overseas_codes_matches_the_workbook_feed(spark):
     root = data_root("sf0.001")
-    profile = FeedProfile("plain_workbook", "00", "workbook", OverseasRule(), "strict")
+    profile = FeedProfile("plain_workbook", "99", "workbook", OverseasRule(), "strict")
     assert same_rows(run_feed(spark, root, profile).info, regional.run_regional_workbook_feed(spark, root))
 
 
