@@ -1,4 +1,4 @@
-"""Generic relational steps: ids, first row per key, unions, differences, top-k."""
+"""Generic relational steps: ids, first row per key, unions, top-k."""
 
 from __future__ import annotations
 
@@ -74,12 +74,6 @@ def except_keys(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.subtract(right)
 
 
-def diff_tables(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    """Order-free multiset difference both ways, with a ``side`` column."""
-    return (expected.exceptAll(actual).withColumn("side", F.lit("expected_only"))
-            .unionByName(actual.exceptAll(expected).withColumn("side", F.lit("actual_only"))))
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where null equals null; keys appear once."""
     r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
