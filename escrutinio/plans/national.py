@@ -25,6 +25,7 @@ from ..functions.numbers import parse_int
 from ..functions.text import canonical_place_name, normalize_label
 from ..operators.quality import Rule, raise_on_errors, rule_counts
 from ..operators.rollup import LEVELS_BY_NAME, STANDARD_LEVELS, null_negative, rollup_levels
+from ..session import materialize
 from ..tables import has_table, read_text_table
 
 ELECTION = ["tipo_eleccion", "anno", "mes"]
@@ -188,7 +189,7 @@ def run_national_feed(spark: SparkSession, root: str) -> DataFrame:
     Turnout rules are checked before the facts are returned; an error stops
     the job. ``write_national_feed`` also publishes the side outputs.
     """
-    facts = turnout_rollup(spark, root)
+    facts = materialize(turnout_rollup(spark, root))  # checked and returned: computed once
     raise_on_errors(rule_counts(facts, turnout_rules()), "turnout rules")
     return facts
 
@@ -211,25 +212,25 @@ def write_national_feed(spark: SparkSession, root: str, out: str) -> dict[str, s
     if missing:
         raise RuntimeError(f"station feed lacks required columns: {missing}")
     rows = clean_station_rows(raw)
-    stations = station_figures(rows)
-    all_votes = station_votes(rows)
+    # Checks and outputs read the cleaned stations and votes, not the feed.
+    stations = materialize(station_figures(rows))
+    all_votes = materialize(station_votes(rows))
     has_label = F.col("siglas").isNotNull() | F.col("denominacion").isNotNull()
     votes = all_votes.where(has_label)
-    info = _order_facts(turnout_facts(stations))
+    info = materialize(_order_facts(turnout_facts(stations)))
     votos = vote_facts(votes)
     checks = (rule_counts(info, turnout_rules()).withColumn("fact", F.lit("info"))
               .unionByName(rule_counts(votes, vote_rules()).withColumn("fact", F.lit("votos"))))
     checks = checks.unionByName(
         duplicate_counts(rows.drop("overseas"), ELECTION + CODES + ["codigo_mesa"] + LABELS)
         .withColumn("fact", F.lit("station_rows")))
-    checks = checks.cache()
+    checks = materialize(checks)
     raise_on_errors(checks, "national feed checks")
     paths = {name: f"{out}/{name}" for name in ("info", "votos", "cera", "checks", "sin_partido")}
     info.write.mode("overwrite").partitionBy(*ELECTION).parquet(paths["info"])
     votos.write.mode("overwrite").partitionBy(*ELECTION).parquet(paths["votos"])
     overseas_figures(stations).write.mode("overwrite").partitionBy(*ELECTION).parquet(paths["cera"])
     checks.write.mode("overwrite").parquet(paths["checks"])
-    checks.unpersist()
     all_votes.where(~has_label).write.mode("overwrite").parquet(paths["sin_partido"])
     if has_table(spark, root, "party_catalogue"):
         from .parties import unmatched_labels
