@@ -3,7 +3,9 @@
 All vectors and texts here are made up for the tests.
 """
 
+import hashlib
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -14,7 +16,7 @@ from escrutinio.llm import periodic_runs, sharding, vector_codes
 
 
 def coded_by_force(vectors, parts, entries, rounds):
-    """Codes and errors with Python's integers, every entry compared with every part."""
+    """Codes and errors with Python's integers, every entry compared with every part; and the codebooks."""
     width = -(-max(map(len, vectors)) // parts)
     cut = [[[int(x * 256 // 1) for x in (v + [0] * parts * width)[p * width:(p + 1) * width]] for p in range(parts)] for v in vectors]
     books = [[v[p] for v in cut[:entries]] for p in range(parts)]
@@ -29,7 +31,7 @@ def coded_by_force(vectors, parts, entries, rounds):
                 groups.setdefault(near(v[p], book)[1], []).append(v[p])
             books[p] = [[sum(xs) // len(xs) for xs in zip(*groups[n])] if n in groups else e for n, e in enumerate(book)]
     found = [[near(v[p], books[p]) for p in range(parts)] for v in cut]
-    return [(bytes(n for _, n in row), sum(d for d, _ in row)) for row in found]
+    return [(bytes(n for _, n in row), sum(d for d, _ in row)) for row in found], books
 
 
 @pytest.mark.parametrize("size, large", [(12, 0.0), (10, 0.0), (6, 1e12)])
@@ -42,11 +44,26 @@ def test_vector_codes_equal_brute_force(spark, size, large):
     usable = vector_codes.usable_vectors(rows.repartition(5))
     books = vector_codes.learn_codebooks(usable, parts=4, entries=9, rounds=2)
     found = usable.select("vec_id", vector_codes.encode(F.col("embedding"), books).alias("f")).orderBy("vec_id").collect()
-    expected = coded_by_force(vectors, 4, 9, 2)
+    expected, _ = coded_by_force(vectors, 4, 9, 2)
     assert [bytes(r["f"]["code"]) for r in found] == [code for code, _ in expected]
     assert [r["f"]["error"] for r in found] == [error if error < 2 ** 63 else None for _, error in expected]
 
 
+def test_registered_codes_with_digest_and_errors_by_label(spark, tmp_path):
+    pick = random.Random(7)
+    vectors = [[pick.choice([-0.5, 0.25, 0.125]) for _ in range(32)] for _ in range(150)]
+    labels = [pick.choice([None, 1, 2]) for _ in vectors]
+    rows = [(n, v, label) for n, (v, label) in enumerate(zip(vectors, labels))] + [(900, None, 1), (901, [None] * 32, None)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int").repartition(4).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected, books = coded_by_force(vectors, 16, 64, 2)
+    by_label = Counter()
+    for (_, error), label in zip(expected, labels):
+        by_label[label] += error
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book for x in entry).encode()).hexdigest()
+    found = vector_codes.vector_codes(spark, str(tmp_path)).orderBy("vec_id").collect()
+    assert [tuple(r) for r in found] == [(n, code.hex(), error, by_label[labels[n]], digest) for n, (code, error) in enumerate(expected)]
+
+
 def test_transform_keeps_scaled_distances():
     values = np.random.default_rng(1).integers(-99, 99, (20, 6))
     turned = vector_codes.walsh_hadamard(values)
@@ -91,6 +108,21 @@ def test_shards_are_near_equal_with_a_hot_key(spark):
     assert "hot" in split and split <= {key for key, size in by_key.items() if size > 0.01 * mean}
 
 
+def test_registered_shards_state_size_and_checksum(spark, tmp_path):
+    texts = [None, "", "é" * 40, *["copy " * 9] * 300, *(f"text {n} " * (n % 7) for n in range(700))]
+    frame = spark.createDataFrame([(n, t, "x") for n, t in enumerate(texts)], "doc_id long, text string, shard string")
+    frame.repartition(5).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sharding.document_shards(spark, str(tmp_path)).collect()
+    plain = [(t or "").encode() for t in texts]
+    assert {r["doc_id"]: (r["size"], r["text_crc32"], r["law"], r["grown_shard"]) for r in rows} == {
+        n: (len(t) + 1, zlib.crc32(t), "bytes", None) for n, t in enumerate(plain)} and len(rows) == len(texts)
+    mean = sum(len(t) + 1 for t in plain) / 8
+    for shard in range(8):
+        inside = [r for r in rows if r["shard"] == shard]
+        assert sorted(r["slot"] for r in inside) == list(range(len(inside)))
+        assert abs(sum(r["size"] for r in inside) - mean) <= max(82, 0.01 * mean)
+
+
 def test_shards_of_few_and_no_rows(spark):
     frame = spark.createDataFrame([(1, "a", 3), (2, "a", 3), (3, None, 3)], "id int, text string, weight int")
     check_shards(sharding.assign_shards(frame, F.col("text"), F.col("weight")), [(1, 3), (2, 3), (3, 3)], 8, 3)
