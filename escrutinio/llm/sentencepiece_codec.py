@@ -8,7 +8,9 @@ chunks at fixed places, whatever stands there, and encoded by a parallel scan:
    the other. In max-plus terms a valid path weighs 0 and any other minus
    infinity, since byte-pair encoding allows one segmentation only: that in which
    each piece and its neighbour encode to just themselves.
-2. The matrices combine associatively, which fixes the piece over every border.
+2. The matrices combine associatively: neighbouring chunks form blocks, whose matrices
+   are multiplied in parallel. The products fix the pieces over the blocks' borders,
+   and each block then fixes those within it. No task holds all chunks of a text.
 3. Each chunk is backtraced on its own from its two border pieces.
 
 Two characters that never meet inside a piece part the text for certain. Paths
@@ -19,14 +21,14 @@ The vocabulary file must hold a byte-pair model with byte fallback whose
 normalizer keeps the text, as the round trip checks. Odd input: a null text has
 null ids and decodes to null, an empty one has none. A text that holds the
 word-border sign itself decodes with blanks there. Repeated rows give repeated
-results.
+results, and an empty table gives none.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -42,12 +44,16 @@ from ..tables import read_table
 BORDER = "▁"
 #: Characters of a chunk; longer texts are giant.
 CHUNK_CHARS = 32_768
+#: Neighbouring chunks whose matrices one task combines; as many blocks cover the longest string that Spark holds.
+BLOCK_CHUNKS = 256
 #: Rows whose ids a task holds at once.
 ROWS_AT_ONCE = 200
 #: Pieces and pairs of pieces whose ids a task remembers.
 REMEMBERED = 20_000
 #: A piece as its first character's place and the place after its last.
 Piece = tuple[int, int]
+#: Pairs of pieces over the two borders of a part, between which a valid path leads through it.
+Matrix = list[tuple[Piece, Piece]]
 
 
 class Vocabulary:
@@ -111,7 +117,7 @@ class Vocabulary:
         first = next((p for p in places if self.parted(text, p)), None)
         return None if first is None else (first, next(p for p in reversed(places) if self.parted(text, p)))
 
-    def transfer(self, text: str, start: int, stop: int) -> list[tuple[Piece, Piece]]:
+    def transfer(self, text: str, start: int, stop: int) -> Matrix:
         """Pairs of border pieces between which a valid path leads through a chunk."""
         inner = self.inner(text, start, stop)
         entries = self.covering(text, start)
@@ -137,13 +143,21 @@ class Vocabulary:
         return head + self.part_ids(text[slice(*inner)]) + between((inner[1], inner[1]), leave, stop)
 
 
-def choose(matrices: list[list[tuple[Piece, Piece]]]) -> list[Piece]:
-    """The one piece over each border that lets a path run through all chunks."""
-    reached, steps = {entry for entry, _ in matrices[0]}, []
+def compose(left: Matrix, right: Matrix) -> Matrix:
+    """The transfer matrix of two neighbouring parts of a text; an associative product."""
+    leaves: dict[Piece, list[Piece]] = {}
+    for middle, leave in right:
+        leaves.setdefault(middle, []).append(leave)
+    return sorted({(entry, leave) for entry, middle in left for leave in leaves.get(middle, ())})
+
+
+def choose(matrices: list[Matrix], entry: Piece | None = None, leave: Piece | None = None) -> list[Piece]:
+    """The one piece over each border that lets a path run through all parts, from ``entry`` to ``leave`` if given."""
+    reached, steps = {first for first, _ in matrices[0]} if entry is None else {entry}, []
     for matrix in matrices:
-        steps.append({leave: entry for entry, leave in matrix if entry in reached})
+        steps.append({after: before for before, after in matrix if before in reached})
         reached = set(steps[-1])
-    chosen = [next(iter(reached))]
+    chosen = [next(iter(reached)) if leave is None else leave]
     for step in reversed(steps):
         chosen.append(step[chosen[-1]])
     return chosen[::-1]
@@ -166,6 +180,16 @@ def _chunks(giants: DataFrame, longest: int, size: int) -> DataFrame:
             .select("key", F.inline(F.transform(F.sequence(F.lit(0), F.length("text") - 1, F.lit(size)), part))))
 
 
+def _matrices(parts: pd.DataFrame) -> list[Matrix]:
+    """The transfer matrices of a table's rows."""
+    return [[((a, b), (c, d)) for a, b, c, d in matrix] for matrix in parts["matrix"]]
+
+
+def _steps(borders: list[Piece]) -> list[list[int]]:
+    """Each part's piece over its first border and that over its last."""
+    return [[*entry, *leave] for entry, leave in zip(borders, borders[1:])]
+
+
 def _encode_giants(giants: DataFrame, model, size: int) -> DataFrame:
     """``(key, ids)`` for texts by the parallel scan."""
     def transfer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -177,11 +201,18 @@ def _encode_giants(giants: DataFrame, model, size: int) -> DataFrame:
                 found.append([[x + row.before for piece in step for x in piece] for step in matrix])
             yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "matrix": pd.Series(found, dtype=object)})
 
-    def combine(group: pd.DataFrame) -> pd.DataFrame:
+    def product(group: pd.DataFrame) -> pd.DataFrame:
+        matrix = reduce(compose, _matrices(group.sort_values("chunk")))
+        return group[["key", "block"]].head(1).assign(matrix=[[[*entry, *leave] for entry, leave in matrix]])
+
+    def between_blocks(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("block")
+        return group[["key", "block"]].assign(borders=_steps(choose(_matrices(group))))
+
+    def within_block(group: pd.DataFrame, outer: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("chunk")
-        borders = choose([[((a, b), (c, d)) for a, b, c, d in matrix] for matrix in group["matrix"]])
-        return pd.DataFrame({"key": group["key"], "chunk": group["chunk"],
-                             "borders": [[*entry, *leave] for entry, leave in zip(borders, borders[1:])]})
+        a, b, c, d = map(int, outer["borders"].iloc[0])
+        return group[["key", "chunk"]].assign(borders=_steps(choose(_matrices(group), (a, b), (c, d))))
 
     def backtrace(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = _vocabulary(model.value)
@@ -193,8 +224,12 @@ def _encode_giants(giants: DataFrame, model, size: int) -> DataFrame:
             yield pd.DataFrame({"key": batch["key"], "chunk": batch["chunk"], "ids": pd.Series(ids, dtype=object)})
 
     chunks = _chunks(giants, _vocabulary(model.value).longest, size)
-    borders = (chunks.mapInPandas(transfer, "key binary, chunk int, matrix array<array<bigint>>")
-               .groupBy("key").applyInPandas(combine, "key binary, chunk int, borders array<bigint>"))
+    matrices = (chunks.mapInPandas(transfer, "key binary, chunk int, matrix array<array<bigint>>")
+                .withColumn("block", F.floor(F.col("chunk") / BLOCK_CHUNKS).cast("int")))
+    outer = (matrices.groupBy("key", "block").applyInPandas(product, "key binary, block int, matrix array<array<bigint>>")
+             .groupBy("key").applyInPandas(between_blocks, "key binary, block int, borders array<bigint>"))
+    borders = (matrices.groupBy("key", "block").cogroup(outer.groupBy("key", "block"))
+               .applyInPandas(within_block, "key binary, chunk int, borders array<bigint>"))
     traced = chunks.join(borders, ["key", "chunk"]).mapInPandas(backtrace, "key binary, chunk int, ids array<int>")
     return traced.groupBy("key").agg(F.flatten(F.array_sort(F.collect_list(F.struct("chunk", "ids")))["ids"]).alias("ids"))
 

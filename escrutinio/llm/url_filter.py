@@ -7,7 +7,8 @@ strict term rejects the URL alone, soft terms reject it once several different
 ones occur.
 
 Odd input: a null URL, or one without ``://``, has an empty host and path, fits
-no rule and has no terms, so it is allowed. Repeated rows give repeated results.
+no rule and has no terms, so it is allowed. Very long URLs are read whole. Repeated
+rows give repeated results, further columns are ignored, and an empty table gives none.
 """
 
 from __future__ import annotations
@@ -33,11 +34,19 @@ RULES = {
     "net/es/": "block",
     "net/fr/": "block",
 }
-#: Terms that reject a URL alone.
-STRICT_TERMS = ("porn", "xxx", "hentai", "camgirls", "warez", "keygen")
-#: Terms that reject a URL only together.
-SOFT_TERMS = ("adult", "sex", "nude", "casino", "betting", "poker", "crack", "torrent", "pills", "viagra", "escort",
-              "dating")
+#: Terms that reject a URL alone: sexual content, and copies of paid software.
+STRICT_TERMS = (
+    "porn", "porno", "pornhub", "pornstar", "pornstars", "xxx", "xnxx", "xvideos", "xhamster", "youporn", "redtube", "hentai",
+    "camgirl", "camgirls", "sexcam", "sexcams", "sexchat", "sexshop", "blowjob", "blowjobs", "handjob", "cumshot", "cumshots",
+    "creampie", "gangbang", "bukkake", "milf", "milfs", "upskirt", "upskirts", "bdsm", "femdom",
+    "warez", "keygen", "keygens", "nulled", "serialz", "crackz",
+)
+#: Terms that reject a URL only together: each also stands in harmless addresses.
+SOFT_TERMS = (
+    "adult", "sex", "sexy", "erotic", "erotica", "nude", "nudes", "naked", "webcam", "webcams", "escort", "escorts", "dating", "hookup",
+    "hookups", "fetish", "casino", "casinos", "betting", "poker", "roulette", "blackjack", "slots", "jackpot", "gambling", "bingo",
+    "crack", "cracked", "torrent", "torrents", "pills", "viagra", "cialis", "levitra", "xanax", "tramadol", "payday",
+)
 #: Different soft terms that reject a URL.
 SOFT_LIMIT = 2
 

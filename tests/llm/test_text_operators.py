@@ -4,6 +4,7 @@ All texts, links and credentials here are made up for the tests.
 """
 
 import random
+from functools import reduce
 import time
 
 import pytest
@@ -31,6 +32,16 @@ def test_url_rules_and_terms(spark):
                      ("x.org", None, "allow"), ("x.org", None, "block"), ("x.org", None, "allow"), ("", None, "allow"), ("", None, "allow")]
 
 
+def test_url_terms_at_the_ends_of_long_and_empty_input(spark):
+    pages = spark.createDataFrame([(1, "http://x.org/" + "a/" * 50_000 + "warez", "h"), (1, "http://x.org/" + "a/" * 50_000 + "warez", "h"),
+                                   (2, "http://x.org/poker-poker", "h"), (3, "http://sex.x.org/essex?poker", "h")],
+                                  "page_id int, url string, host string")
+    found = url_filter.judge_urls(pages)
+    assert [(r["n_strict"], r["n_soft"], r["verdict"]) for r in found.orderBy("id").collect()] == [
+        (1, 0, "block"), (1, 0, "block"), (0, 1, "allow"), (0, 2, "block")]
+    assert url_filter.judge_urls(pages.limit(0)).isEmpty()
+
+
 def test_parallel_scan_equals_the_tokenizer():
     with open(sentencepiece_codec.default_model(), "rb") as file:
         words = sentencepiece_codec.Vocabulary(file.read())
@@ -44,6 +55,33 @@ def test_parallel_scan_equals_the_tokenizer():
         assert ids == words.tokenizer.encode(text)
 
 
+def test_blocks_of_chunks_combine_in_any_grouping():
+    with open(sentencepiece_codec.default_model(), "rb") as file:
+        words = sentencepiece_codec.Vocabulary(file.read())
+    pick = random.Random(6)
+    for _ in range(100):
+        text = sentencepiece_codec.BORDER + "".join(pick.choice(["in", "ter", "a", "=", "é", "tion"]) for _ in range(40))
+        cuts = [*range(0, len(text), 5), len(text)]
+        parts = [words.transfer(text, a, b) for a, b in zip(cuts, cuts[1:])]
+        compose, place = sentencepiece_codec.compose, pick.randrange(1, len(parts))
+        left, right = reduce(compose, parts[:place]), reduce(compose, parts[place:])
+        assert compose(left, right) == sorted(reduce(lambda late, early: compose(early, late), reversed(parts)))
+        outer = sentencepiece_codec.choose([left, right])
+        inner = [sentencepiece_codec.choose(some, a, b) for some, a, b in zip((parts[:place], parts[place:]), outer, outer[1:])]
+        assert inner[0] + inner[1][1:] == sentencepiece_codec.choose(parts)
+
+
+def test_giant_texts_of_many_blocks_have_the_tokenizers_ids(spark):
+    model = sentencepiece_codec.default_model()
+    with open(model, "rb") as file:
+        tokenizer = sentencepiece_codec.Vocabulary(file.read()).tokenizer
+    pick = random.Random(7)
+    texts = ["".join(pick.choice(["in", "ter", "a", " ", "é", "tion", "="]) for _ in range(n)) for n in (9000, 9000, 40)]
+    docs = documents(spark, [*texts, texts[0]])
+    rows = sentencepiece_codec.encode(docs, model, chunk_chars=30).orderBy("doc_id").collect()  # over 256 chunks a text
+    assert [r["token_ids"] for r in rows] == [tokenizer.encode(t) for t in [*texts, texts[0]]]
+
+
 def test_tokens_decode_to_the_text(spark):
     model = sentencepiece_codec.default_model()
     docs = documents(spark, ODD, "key")
