@@ -10,6 +10,7 @@ name, so the number of scans is that of the layouts.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
@@ -53,11 +54,11 @@ def detect_file_layouts(spark: SparkSession, landing: str, pattern: str = "*.csv
         F.when(F.endswith("first", F.lit("\r")), "\r\n").otherwise("\n").alias("line_end"), (F.col("best.n") + 1).alias("n_columns"), "header", "n_lines")
 
 
-def column_names(header: str, delimiter: str) -> list[str]:
-    """Names in a header line; a repeated one gets its number, an empty one its place."""
+def column_names(header: str, delimiter: str, rename: Callable[[str], str] = str) -> list[str]:
+    """Names in a header line, renamed; a repeated one gets its number, an empty one its place."""
     seen, names = Counter(), []
     for place, name in enumerate(header.split(delimiter), start=1):
-        name = name.strip().strip('"') or f"column_{place}"
+        name = rename(name.strip().strip('"') or f"column_{place}")
         seen[name] += 1
         names.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
     return names
@@ -85,10 +86,11 @@ class Landing:
     files: DataFrame
 
 
-def load_landing(spark: SparkSession, landing: str, columns: list[str], pattern: str = "*.csv") -> Landing:
+def load_landing(spark: SparkSession, landing: str, columns: list[str], pattern: str = "*.csv",
+                 rename: Callable[[str], str] = str) -> Landing:
     """Load all delimited files under ``landing``, whatever their layouts.
 
-    ``rows`` has the path and ``columns``, null where a file lacks one. ``broken`` has
+    ``rename`` turns a header into the name that ``columns`` knows it by. ``rows`` has the path and ``columns``, null where a file lacks one. ``broken`` has
     path, line number and text of records with more or fewer fields than their header.
     ``files`` lists each file's encoding, delimiter, rows and broken records.
     """
@@ -96,7 +98,7 @@ def load_landing(spark: SparkSession, landing: str, columns: list[str], pattern:
     scans = []
     # Few different layouts; the paths are those that Spark lists for a scan anyway.
     for layout in layouts.groupBy("encoding", "delimiter", "line_end", "header").agg(F.collect_list("path").alias("paths")).collect():
-        names = column_names(layout["header"], layout["delimiter"])
+        names = column_names(layout["header"], layout["delimiter"], rename)
         records = scan_delimited(spark, [unquote(p) for p in layout["paths"]], layout["delimiter"], layout["encoding"],
                                  names, layout["line_end"])
         scans.append(records.select("path", BROKEN, *[F.col(f"`{c}`") if c in names else F.lit(None).cast("string").alias(c) for c in columns]))

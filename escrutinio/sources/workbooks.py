@@ -3,132 +3,98 @@
 Regional results arrive as workbooks: one or more sheets per file, headers
 on varying rows, the sheet name sometimes carrying the year. The feed plans
 work on cells (file, sheet, row, column, text), so that finding headers and
-pivoting data rows are relational steps. This source turns every workbook
-under a folder into those cells.
-
-Files are listed and loaded by Spark's ``binaryFile`` source, which spreads
-them over tasks by size; each task unpacks its files with the standard
-library (an ``.xlsx`` file is a zip archive of XML parts) and streams the
-cells back in Arrow batches. A file is the unit of work: no task sees more
-than the files it was given, and no cell passes through the driver.
+pivoting data rows are relational steps.
+
+An ``.xlsx`` file is a zip archive of XML parts. Python only unpacks it, one row
+per sheet with the lists that the sheet refers to; Spark's XML functions read the
+parts, look up shared strings and spread the cells, without a shuffle. A part that
+is no XML stops the job, so no sheet is lost unseen.
 """
 
 from __future__ import annotations
 
 import io
-import posixpath
-import re
 import zipfile
 from collections.abc import Iterator
-from xml.etree import ElementTree as ET
-
-from pyspark.sql import DataFrame, SparkSession
-
-CELL_SCHEMA = "file_path string, sheet string, row_no int, col_no int, value string"
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# Cells are handed back in batches of this many rows.
-BATCH_CELLS = 50_000
+#: A text, or its runs where parts of it are formatted.
+ITEM = "struct<t:string, r:array<struct<t:string>>>"
+#: What is read of each part; names with a dash below are attributes.
+BOOK = "sheets struct<sheet:array<struct<_name:string, _id:string>>>"
+LINKS = "Relationship array<struct<_Id:string, _Target:string>>"
+STRINGS = f"si array<{ITEM}>"
+SHEET = f"sheetData struct<row:array<struct<c:array<struct<_r:string, _t:string, v:string, `is`:{ITEM}>>>>>"
+XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "ignoreNamespace": "true", "mode": "FAILFAST"}
 
 
-def cell_position(ref: str) -> tuple[int, int]:
-    """``"BC12"`` -> (row 12, column 55), both 1-based."""
-    m = _REF.match(ref.upper())
-    if not m:
-        raise ValueError(f"not a cell reference: {ref!r}")
-    col = 0
-    for ch in m.group(1):
-        col = col * 26 + (ord(ch) - ord("A") + 1)
-    return int(m.group(2)), col
+def unpack_sheets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Workbook files to one row per sheet: its XML, and that of the sheet list, the links and the shared strings."""
+    for files in batches:
+        for path, content in zip(files["path"], files["content"]):
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                names = set(archive.namelist())
 
+                def xml(part: str) -> str:
+                    return archive.read(part).decode("utf-8-sig")
 
-def _text_of(node) -> str:
-    """All text runs of a string item (rich text is split into runs)."""
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+                strings = xml("xl/sharedStrings.xml") if "xl/sharedStrings.xml" in names else "<sst/>"
+                for part in sorted(n for n in names if n.startswith("xl/worksheets/") and n.endswith(".xml")):
+                    yield pd.DataFrame({"path": [path], "part": [part], "book": [xml("xl/workbook.xml")],
+                                        "links": [xml("xl/_rels/workbook.xml.rels")], "strings": [strings], "sheet": [xml(part)]})
 
 
-def _shared_strings(z: zipfile.ZipFile) -> list[str]:
-    if "xl/sharedStrings.xml" not in z.namelist():
-        return []
-    root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return [_text_of(si) for si in root.iter(f"{_MAIN}si")]
+def cell_position(reference: Column) -> tuple[Column, Column]:
+    """Row and column of a reference, from 1: ``BC12`` is row 12, column 55."""
+    letters = F.split(F.regexp_extract(F.upper(reference), "^[A-Z]+", 0), "")
+    column = F.aggregate(letters, F.lit(0), lambda total, letter: total * 26 + F.ascii(letter) - 64)
+    return F.regexp_extract(reference, "[0-9]+$", 0).cast("int"), column
 
 
-def _sheet_parts(z: zipfile.ZipFile) -> list[tuple[str, str]]:
-    """(sheet name, part path) in workbook order."""
-    book = ET.fromstring(z.read("xl/workbook.xml"))
-    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-    targets = {r.get("Id"): r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship")}
-    out = []
-    for s in book.iter(f"{_MAIN}sheet"):
-        target = targets.get(s.get(f"{_REL}id"), "")
-        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        out.append((s.get("name"), path))
-    return out
+def _text(item: Column) -> Column:
+    """Text of an item, its runs joined; null only if there is no item."""
+    runs = F.array_join(F.transform(item["r"], lambda run: run["t"]), "")
+    return F.when(item.isNotNull(), F.coalesce(item["t"], runs, F.lit("")))
 
 
-def workbook_cells(path: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:
-    """Every cell of one workbook as (path, sheet, row, column, text).
+def workbook_cells(files: DataFrame, sheets: list[str] | None = None) -> DataFrame:
+    """Every cell of workbooks given as ``(path, content)``: (file_path, sheet, row_no, col_no, value).
 
     Shared and inline strings give their text, numbers their stored text,
-    booleans ``TRUE`` / ``FALSE``, formulas their cached value. A cell
-    element without a value gives a null value. Sheets are read as a stream,
-    so a large sheet is never held whole as a tree.
+    booleans ``TRUE`` / ``FALSE``, formulas their cached value. A cell without a
+    value is null. ``sheets`` keeps only the named sheets.
     """
-    with zipfile.ZipFile(io.BytesIO(content)) as z:
-        shared = _shared_strings(z)
-        for name, part in _sheet_parts(z):
-            if sheets is not None and name not in sheets:
-                continue
-            with z.open(part) as f:
-                for _, el in ET.iterparse(f, events=("end",)):
-                    if el.tag != f"{_MAIN}c":
-                        continue
-                    row, col = cell_position(el.get("r"))
-                    kind = el.get("t", "n")
-                    v = el.find(f"{_MAIN}v")
-                    if kind == "inlineStr":
-                        node = el.find(f"{_MAIN}is")
-                        value = _text_of(node) if node is not None else None
-                    elif v is None or v.text is None:
-                        value = None
-                    elif kind == "s":
-                        value = shared[int(v.text)]
-                    elif kind == "b":
-                        value = "TRUE" if v.text.strip() == "1" else "FALSE"
-                    else:
-                        value = v.text
-                    yield path, name, row, col, value
-                    el.clear()
+    parts = files.select("path", "content").mapInPandas(
+        unpack_sheets, "path string, part string, book string, links string, strings string, sheet string")
+    # The parts pass through an array of one element, so that none is parsed again for each cell.
+    read = parts.select("path", "part", F.inline(F.array(F.struct(
+        F.from_xml("book", BOOK, XML_OPTIONS)["sheets"]["sheet"].alias("listed"), F.from_xml("links", LINKS, XML_OPTIONS)["Relationship"].alias("links"),
+        F.transform(F.from_xml("strings", STRINGS, XML_OPTIONS)["si"], _text).alias("strings"),
+        F.from_xml("sheet", SHEET, XML_OPTIONS)["sheetData"]["row"].alias("rows")))))
+    link = F.filter("links", lambda x: F.regexp_replace(x["_Target"], "^/?(xl/)?", "xl/") == F.col("part"))[0]["_Id"]
+    named = read.withColumn("sheet", F.filter("listed", lambda s: s["_id"] == link)[0]["_name"])
+    if sheets is not None:
+        named = named.where(F.col("sheet").isin(*sheets))
+
+    def cell(c: Column) -> Column:
+        stored = F.when(c["v"] != "", c["v"])
+        value = (F.when(c["_t"] == "inlineStr", _text(c["is"]))
+                 .when(c["_t"] == "s", F.get("strings", F.trim(stored).cast("int")))
+                 .when(c["_t"] == "b", F.when(F.trim(stored) == "1", "TRUE").when(stored.isNotNull(), "FALSE")).otherwise(stored))
+        return F.struct(c["_r"].alias("reference"), value.alias("value"))
+
+    cells = F.flatten(F.transform("rows", lambda row: F.transform(F.coalesce(row["c"], F.array()), cell)))
+    row_no, col_no = cell_position(F.col("reference"))
+    return named.select(F.col("path").alias("file_path"), "sheet", F.inline(cells)).select(
+        "file_path", "sheet", row_no.alias("row_no"), col_no.alias("col_no"), "value")
 
 
 def scan_workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx",
                         sheets: list[str] | None = None) -> DataFrame:
-    """Every workbook under ``folder`` (recursively) as one row per cell.
-
-    ``sheets`` keeps only the named sheets; by default every sheet is read.
-    """
-    import pandas as pd
-
-    wanted = set(sheets) if sheets is not None else None
-    columns = ["file_path", "sheet", "row_no", "col_no", "value"]
-
-    def parse(batches):
-        for files in batches:
-            buf: list[tuple] = []
-            for path, content in zip(files["path"], files["content"]):
-                for cell in workbook_cells(path, content, wanted):
-                    buf.append(cell)
-                    if len(buf) >= BATCH_CELLS:
-                        yield pd.DataFrame(buf, columns=columns)
-                        buf = []
-            if buf:
-                yield pd.DataFrame(buf, columns=columns)
-
+    """Every workbook under ``folder`` (recursively) as one row per cell."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", pattern).load(folder).select("path", "content"))
-    return files.mapInPandas(parse, CELL_SCHEMA)
+             .option("pathGlobFilter", pattern).load(folder))
+    return workbook_cells(files, sheets)

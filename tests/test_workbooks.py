@@ -5,7 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 
-from escrutinio.sources.workbooks import cell_position, scan_workbook_cells
+import pytest
+from pyspark.sql import functions as F
+
+from escrutinio.sources.workbooks import cell_position, scan_workbook_cells, workbook_cells
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -29,11 +32,17 @@ def build_xlsx(sheets: dict[str, str], shared: list[str]) -> bytes:
     return buf.getvalue()
 
 
-def test_cell_positions():
-    assert cell_position("A1") == (1, 1)
-    assert cell_position("Z9") == (9, 26)
-    assert cell_position("AA10") == (10, 27)
-    assert cell_position("bc12") == (12, 55)
+def test_cell_positions(spark):
+    cells = spark.createDataFrame([("A1",), ("Z9",), ("AA10",), ("bc12",)], "cell string")
+    assert [tuple(r) for r in cells.select(*cell_position(F.col("cell"))).collect()] == [(1, 1), (9, 26), (10, 27), (12, 55)]
+
+
+def test_broken_parts_stop_the_job_and_empty_sheets_have_no_cells(spark):
+    def cells(rows):
+        return workbook_cells(spark.createDataFrame([("b.xlsx", build_xlsx({"s": rows}, []))], "path string, content binary"))
+    assert cells("").isEmpty() and cells('<row r="1"/>').isEmpty()
+    with pytest.raises(Exception, match="(?i)malformed|xml"):
+        cells('<row r="1"><c').collect()
 
 
 def test_scan_workbook_cells(spark, tmp_path):
