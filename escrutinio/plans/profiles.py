@@ -10,7 +10,8 @@ profile's layout with the profile's rules.
 Layouts with a reader here: ``stations`` (long station rows, one per party
 label, turnout repeated), ``workbook`` (result workbooks as cells),
 ``pseudo_party`` (municipal tables with CENSO / ABSTEN rows), ``json``
-(stored service responses) and ``provisional`` (election-night files, see
+(stored service responses), ``text_tables`` (regional text files, see
+``regional_files``) and ``provisional`` (election-night files, see
 ``escrutinio.streaming``). Feeds delivered in other formats are converted
 to one of these first.
 """
@@ -31,7 +32,7 @@ from . import regional as R
 
 #: Region code of profiles that cover every region.
 ALL_REGIONS = "99"
-LAYOUTS = ("stations", "workbook", "pseudo_party", "json", "provisional")
+LAYOUTS = ("stations", "workbook", "pseudo_party", "json", "text_tables", "provisional")
 
 
 @dataclass(frozen=True)
@@ -100,22 +101,22 @@ PROFILES = {p.name: p for p in [
     FeedProfile("feed_municipal", "99", "stations", OverseasRule(name="CERA"), "negative"),
     FeedProfile("feed_european", "99", "stations", OverseasRule(name="CERA"), "negative"),
     FeedProfile("feed_andalucia", "01", "json", OverseasRule(codes=("901",)), "negative"),
-    FeedProfile("feed_aragon", "02", "stations", OverseasRule(codes=("000",)), "strict"),
+    FeedProfile("feed_aragon", "02", "text_tables", OverseasRule(codes=("000",)), "strict"),
     FeedProfile("feed_asturias", "03", "workbook", OverseasRule(codes=("991", "992", "993")), "strict"),
     FeedProfile("feed_baleares", "04", "workbook", OverseasRule(), "negative"),
     FeedProfile("feed_canarias", "05", "workbook", OverseasRule(from_code="990"), "clamp"),
     FeedProfile("feed_cantabria", "06", "workbook", OverseasRule(codes=("999",)), "strict"),
-    FeedProfile("feed_castilla_leon", "07", "stations", OverseasRule(codes=("999",)), "negative"),
+    FeedProfile("feed_castilla_leon", "07", "text_tables", OverseasRule(codes=("999",)), "negative"),
     FeedProfile("feed_castilla_mancha", "08", "pseudo_party", OverseasRule(codes=("999",)), "strict"),
-    FeedProfile("feed_catalunya", "09", "stations", OverseasRule(codes=("998",)), "none"),
-    FeedProfile("feed_valencia", "10", "stations", OverseasRule(codes=("990",)), "negative"),
+    FeedProfile("feed_catalunya", "09", "text_tables", OverseasRule(codes=("998",)), "none"),
+    FeedProfile("feed_valencia", "10", "text_tables", OverseasRule(codes=("990",)), "negative"),
     FeedProfile("feed_extremadura", "11", "workbook", OverseasRule(codes=("999",)), "strict"),
     FeedProfile("feed_galicia", "12", "workbook", OverseasRule(from_code="900"), "none"),
     FeedProfile("feed_madrid", "13", "workbook", OverseasRule(codes=("990", "999")), "negative"),
     FeedProfile("feed_murcia", "14", "workbook", OverseasRule(label_contains="C.E.R.A"), "strict"),
     FeedProfile("feed_navarra", "15", "workbook", OverseasRule(codes=("899", "990", "999")), "strict"),
     FeedProfile("feed_pais_vasco", "16", "workbook", OverseasRule(codes=("999",)), "strict"),
-    FeedProfile("feed_la_rioja", "17", "stations",
+    FeedProfile("feed_la_rioja", "17", "text_tables",
                 OverseasRule(from_code="200", district_section=("99", "999")), "strict"),
     FeedProfile("feed_provisional", "99", "provisional", OverseasRule(), "none"),
 ]}
@@ -198,7 +199,8 @@ def run_feed(spark: SparkSession, root: str, profile: FeedProfile | str) -> Feed
 
     ``stations`` reads ``station_results``, ``workbook`` reads
     ``sheet_cells``, ``pseudo_party`` reads ``municipal_counts`` and
-    ``json`` reads ``api_responses``. The provisional feed is a stream
+    ``json`` reads ``api_responses``. Text tables come from a landing area
+    (``regional_files.load_regional_files``), not from here. The provisional feed is a stream
     (``escrutinio.streaming.provisional``) and is not run here.
     """
     p = PROFILES[profile] if isinstance(profile, str) else profile
@@ -215,4 +217,6 @@ def run_feed(spark: SparkSession, root: str, profile: FeedProfile | str) -> Feed
     if p.layout == "json":
         usable = R.usable_responses(read_table(spark, root, "api_responses"))
         return FeedOutput(R.json_turnout(usable), R.json_votes(usable))
+    if p.layout == "text_tables":
+        raise ValueError(f"feed {p.name} arrives as text tables; load it with escrutinio.plans.regional_files")
     raise ValueError(f"feed {p.name} is a stream; run it with escrutinio.streaming.provisional")

@@ -31,7 +31,7 @@ from ..sources.layouts import load_landing
 from .profiles import PROFILES
 
 #: Feeds that arrive as text tables.
-FEEDS = ("feed_aragon", "feed_castilla_leon", "feed_catalunya", "feed_valencia", "feed_la_rioja")
+FEEDS = tuple(name for name, profile in PROFILES.items() if profile.layout == "text_tables")
 #: Province of regions that have one only and leave its code out.
 ONLY_PROVINCE = {"17": "26"}
 

@@ -21,6 +21,12 @@ def test_every_feed_has_a_profile():
         FeedProfile("x", "01", "stations", abstention="sometimes")
 
 
+@pytest.mark.parametrize("feed", ["feed_aragon", "feed_provisional"])
+def test_feeds_that_are_read_elsewhere_say_where(feed):
+    with pytest.raises(ValueError, match="escrutinio."):
+        run_feed(None, "", feed)
+
+
 def test_national_profile_reproduces_the_national_feed(spark):
     root = data_root("sf0.001")
     out = run_feed(spark, root, "feed_congress")
