@@ -41,6 +41,9 @@ HASH_SEED = 42
 HALF_BITS = 32
 #: Different fingerprints that may share one half before midpoints link them.
 CROWDED = 64
+#: Sorts and merges both sides of a join. Spark's size estimates don't see that rows were
+#: multiplied by the lookup values, so it would send such a side through the driver to every task.
+MERGED = "merge"
 
 
 def fingerprint(text: str | None, shingle_words: int = 3) -> int:
@@ -102,10 +105,10 @@ def links(prints: DataFrame, max_bits: int = 2, crowded: int = CROWDED) -> DataF
     radius = max_bits // 2
     table = _halves(prints, 0, 0).drop("flips")
     sizes = table.groupBy("half", "value").agg(F.count("*").alias("members"))
-    hits = materialize(_halves(prints, radius, radius - 1).join(sizes, ["half", "value"])
+    hits = materialize(_halves(prints, radius, radius - 1).join(sizes.hint(MERGED), ["half", "value"])
                        .where("members > 1 OR flips <> 0"))
     verified = (hits.where(F.col("members") <= crowded)
-                .join(table.withColumnRenamed("fingerprint", "other"), ["half", "value"])
+                .join(table.withColumnRenamed("fingerprint", "other").hint(MERGED), ["half", "value"])
                 .where(F.col("other") != F.col("fingerprint"))
                 .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= max_bits)
                 .select(F.least("fingerprint", "other").alias("a"), F.greatest("fingerprint", "other").alias("b")))
@@ -113,7 +116,7 @@ def links(prints: DataFrame, max_bits: int = 2, crowded: int = CROWDED) -> DataF
               .select("fingerprint", F.explode(F.lit(_ball(64, radius)).cast("array<bigint>")).alias("mask"))
               .select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("point")))
     smallest = around.groupBy("point").agg(F.min("fingerprint").alias("a"))
-    midpoints = around.join(smallest, "point").where("fingerprint <> a").select("a", F.col("fingerprint").alias("b"))
+    midpoints = around.join(smallest.hint(MERGED), "point").where("fingerprint <> a").select("a", F.col("fingerprint").alias("b"))
     return verified.unionByName(midpoints).distinct()
 
 
@@ -128,7 +131,7 @@ def connected(pairs: DataFrame) -> DataFrame:
         """``edges`` as (node, neighbour), reattached to the smallest of each neighbourhood."""
         smallest = (edges.groupBy("node").agg(F.min("near").alias("low"))
                     .select("node", F.least("node", "low").alias("low")))
-        moved = edges.join(smallest, "node")
+        moved = edges.join(smallest.hint(MERGED), "node")
         if larger:
             moved = moved.where("near > node").select(F.col("near").alias("node"), F.col("low").alias("near"))
         else:
@@ -154,11 +157,11 @@ def components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     prints = materialize(fingerprints(docs, id_col, text_col, shingle_words))
     texts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
     roots = connected(links(texts.select("fingerprint"), max_bits))
-    members = texts.join(roots, texts["fingerprint"] == roots["node"], "left").select(
+    members = texts.join(roots.hint(MERGED), texts["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
     named = members.groupBy("root").agg(F.min("first").alias("component"))
-    labels = members.join(named, "root").select("fingerprint", "component")
-    return prints.join(labels, "fingerprint").select("id", "fingerprint", "component")
+    labels = members.join(named.hint(MERGED), "root").select("fingerprint", "component")
+    return prints.join(labels.hint(MERGED), "fingerprint").select("id", "fingerprint", "component")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
