@@ -175,8 +175,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     keyed = docs.withColumn(key_col, row_key(F.col(id_col), F.col(text_col)))
     found = materialize(components(keyed, key_col, text_col, shingle_words, max_bits))
     dropped = found.where("id <> component").select(F.col("id").alias("dropped")).distinct()
-    kept = keyed.join(dropped, keyed[key_col] == dropped["dropped"], "left_anti")
-    repeated = found.groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated"))
+    kept = keyed.join(dropped.hint(MERGED), keyed[key_col] == dropped["dropped"], "left_anti")
+    repeated = found.groupBy("id").count().where("count > 1").select(F.col("id").alias("repeated")).hint(MERGED)
     if repeated.isEmpty():
         return kept.drop(key_col)
     same = kept[key_col] == repeated["repeated"]

@@ -22,3 +22,10 @@ def test_components_are_not_broadcast(spark):
     found = simhash.components(docs)
     assert "BroadcastExchange" not in planned(found)
     assert {r["id"]: r["component"] for r in found.collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_removal_of_copies_is_not_broadcast(spark):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "one two three four"), (3, None), (3, None)], "doc_id long, text string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert "BroadcastExchange" not in planned(kept)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3]
