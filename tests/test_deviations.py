@@ -18,3 +18,11 @@ def test_distances_equal_the_statement(spark, sample):
     expected = {row[:-1]: row[-1] for row in rows}
     got = {row[:-1]: row[-1] for row in rows_of_spark(found)}
     assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 2e-6 for k in got)
+
+
+def test_station_rows_are_shuffled_once(spark):
+    found = deviations.deviating_stations(spark, data_root("sf0.001"))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line]
+    assert len([line for line in shuffles if "ReusedExchange" not in line]) == 1
