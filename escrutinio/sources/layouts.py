@@ -38,7 +38,8 @@ def _lines(spark: SparkSession, landing: str, pattern: str) -> DataFrame:
 def _decoded(line: str, encoding: str) -> F.Column:
     """Text of a line of bytes, without the mark that may begin a UTF-8 file or the end of a Windows line."""
     text = F.when(F.col(encoding) == "UTF-8", F.col(line)).otherwise(F.decode(F.col(line).cast("binary"), "ISO-8859-1"))
-    return F.regexp_replace(text, "^\ufeff|\r$", "")
+    marked = F.startswith(text, F.lit("\ufeff")) | F.endswith(text, F.lit("\r"))
+    return F.when(marked, F.regexp_replace(text, "^\ufeff|\r$", "")).otherwise(text)
 
 
 def detect_file_layouts(spark: SparkSession, landing: str, pattern: str = "*.csv") -> DataFrame:
@@ -115,11 +116,10 @@ def _numbered(lines: DataFrame, layouts: DataFrame, records: DataFrame) -> DataF
     """Broken records with the number of the line that they begin on."""
     first_line = F.regexp_replace(F.substring_index(BROKEN, "\n", 1), "\r$", "")
     broken = records.where(F.col(BROKEN).isNotNull()).select("path", first_line.alias("text"), F.col(BROKEN).alias("record")).distinct()
-    lines = lines.join(broken.select("path").distinct(), "path", "left_semi")
     blocks = lines.groupBy("path", "block").agg(F.min("n").alias("first"), F.count("*").alias("in_block"))
     before = F.sum("in_block").over(Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
     starts = blocks.select("path", "block", (F.coalesce(before, F.lit(0)) - F.col("first") + 1).alias("shift"))
-    texts = (lines.join(layouts.select("path", "encoding"), "path").withColumn("text", _decoded("line", "encoding"))
+    texts = (lines.join(F.broadcast(layouts.select("path", "encoding")), "path").withColumn("text", _decoded("line", "encoding"))
              .join(broken, ["path", "text"]).join(starts, ["path", "block"]))
     return texts.select("path", (F.col("n") + F.col("shift")).alias("line"), "record")
 
