@@ -48,11 +48,13 @@ def duplicate_counts(rows: DataFrame, key: list[str]) -> DataFrame:
 
 def duplicate_key_check(spark: SparkSession, root: str) -> DataFrame:
     """Rows beyond the first per natural key, per file and over the whole feed."""
-    raw = N.read_station_feed(spark, root)
-    per_key_file = raw.groupBy("source_file", *NATURAL_KEY).agg(F.count(F.lit(1)).alias("n"))
+    raw = N.read_station_feed(spark, root).select("source_file", *NATURAL_KEY)
+    # Rows of a key meet in parts whose number grows with the feed; both counts work on them in place.
+    rows = raw.repartition(raw.count() // N.ROWS_PER_TASK + 1, *NATURAL_KEY)
+    per_key_file = rows.groupBy("source_file", *NATURAL_KEY).agg(F.count(F.lit(1)).alias("n"))
     per_file = per_key_file.groupBy("source_file").agg(
         F.sum(F.col("n") - 1).cast("bigint").alias("within_file"))
-    across = raw.groupBy(*NATURAL_KEY).agg(F.count(F.lit(1)).alias("n")).agg(
+    across = per_key_file.groupBy(*NATURAL_KEY).agg(F.sum("n").alias("n")).agg(
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("across_files"))
     total = per_file.agg(F.coalesce(F.sum("within_file"), F.lit(0)).cast("bigint").alias("within_file"))
     extra = (total.withColumn("across_files", F.lit(None).cast("bigint"))

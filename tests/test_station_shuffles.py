@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from escrutinio.plans import national as N
+from escrutinio.plans import quality
 from tests.conftest import data_root
 
 
@@ -21,3 +22,13 @@ def test_parts_grow_with_the_feed(spark, monkeypatch):
     votes = N.station_votes(N.clean_station_rows(raw.union(raw)))
     assert votes.rdd.getNumPartitions() >= 10
     assert sorted(map(str, votes.collect())) == expected
+
+
+def test_repeated_keys_are_counted_in_parts_that_grow_with_the_feed(spark, monkeypatch):
+    root = data_root("sf0.001")
+    expected = sorted(map(str, quality.duplicate_key_check(spark, root).collect()))
+    monkeypatch.setattr(N, "ROWS_PER_TASK", N.read_station_feed(spark, root).count() // 20)
+    counts = quality.duplicate_key_check(spark, root)
+    assert sorted(map(str, counts.collect())) == expected
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert ", 21), REPARTITION_BY_NUM" in plan or ", 20), REPARTITION_BY_NUM" in plan
