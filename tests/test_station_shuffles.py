@@ -32,3 +32,13 @@ def test_repeated_keys_are_counted_in_parts_that_grow_with_the_feed(spark, monke
     assert sorted(map(str, counts.collect())) == expected
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert ", 21), REPARTITION_BY_NUM" in plan or ", 20), REPARTITION_BY_NUM" in plan
+
+
+def exchanges(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_section_facts_are_not_moved_again_for_the_levels_above(spark):
+    root = data_root("sf0.001")
+    assert exchanges(N.votes_rollup(spark, root).where("nivel = 'seccion'")) == 1
+    assert exchanges(N.turnout_rollup(spark, root).where("nivel = 'seccion'")) == 1
