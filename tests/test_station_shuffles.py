@@ -42,3 +42,7 @@ def test_section_facts_are_not_moved_again_for_the_levels_above(spark):
     root = data_root("sf0.001")
     assert exchanges(N.votes_rollup(spark, root).where("nivel = 'seccion'")) == 1
     assert exchanges(N.turnout_rollup(spark, root).where("nivel = 'seccion'")) == 1
+
+
+def test_station_totals_need_no_join(spark):
+    assert exchanges(N.station_group_totals(spark, data_root("sf0.001"))) == 1
