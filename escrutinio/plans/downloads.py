@@ -28,7 +28,7 @@ def ordered_votes_download(spark: SparkSession, root: str) -> DataFrame:
     shown = null_safe_join(facts, party_display(spark, root), N.LABELS)
     order = [*[F.col(c).asc_nulls_last() for c in ("anno", "mes", "tipo_eleccion", *N.CODES, "nivel")],
              F.col("votos").desc_nulls_last(), *[F.col(c).asc_nulls_last() for c in N.LABELS]]
-    return dense_ids(shown, order, "linea", reuse_input=True).select(
+    return dense_ids(shown, order, "linea").select(
         "linea", *N.ELECTION, "nivel", *N.CODES, "nombre", *N.LABELS, "partido_recode", "bloque", "color", "votos", "representantes")
 
 
