@@ -46,3 +46,12 @@ def test_section_facts_are_not_moved_again_for_the_levels_above(spark):
 
 def test_station_totals_need_no_join(spark):
     assert exchanges(N.station_group_totals(spark, data_root("sf0.001"))) == 1
+
+
+def test_stored_facts_are_the_facts_of_one_pass(spark):
+    rows = N.clean_station_rows(N.read_station_feed(spark, data_root("sf0.001")))
+    turnout, votes = N.stored_facts(rows)
+    for stored, facts in ((turnout, N.turnout_facts(N.station_figures(rows))), (votes, N.vote_facts(N.station_votes(rows)))):
+        assert exchanges(stored) == 0
+        assert stored.columns == facts.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, facts.collect()))
