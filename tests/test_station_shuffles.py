@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from escrutinio.plans import national as N
-from escrutinio.plans import quality
+from escrutinio.plans import parties, quality
 from tests.conftest import data_root
 
 
@@ -55,3 +55,14 @@ def test_stored_facts_are_the_facts_of_one_pass(spark):
         assert exchanges(stored) == 0
         assert stored.columns == facts.columns
         assert sorted(map(str, stored.collect())) == sorted(map(str, facts.collect()))
+
+
+def reads_the_feed(df):
+    return any("station_results" in file for file in df.inputFiles())
+
+
+@pytest.mark.parametrize("query", [parties.corrected_party_votes])
+def test_votes_with_party_ids_are_cleaned_once_and_not_moved_to_join(spark, query):
+    votes = query(spark, data_root("sf0.001"))
+    assert not reads_the_feed(votes)
+    assert "hashpartitioning" not in votes._jdf.queryExecution().executedPlan().toString()
