@@ -61,7 +61,7 @@ def reads_the_feed(df):
     return any("station_results" in file for file in df.inputFiles())
 
 
-@pytest.mark.parametrize("query", [parties.corrected_party_votes])
+@pytest.mark.parametrize("query", [parties.corrected_party_votes, parties.party_id_resolution])
 def test_votes_with_party_ids_are_cleaned_once_and_not_moved_to_join(spark, query):
     votes = query(spark, data_root("sf0.001"))
     assert not reads_the_feed(votes)
