@@ -16,12 +16,15 @@ OLD_RELEASE, NEW_RELEASE = "2019-06-05 00:00:00", "2019-06-12 00:00:00"
 FACT = [*N.ELECTION, "nivel", *N.CODES, *N.LABELS]
 
 
-def changed_facts(old: DataFrame, new: DataFrame, key: list[str], measure: str = "votos") -> DataFrame:
-    """Facts that only one side holds or whose ``measure`` differs, with both values; ``key`` is unique in each."""
+def changed_facts(old: DataFrame, new: DataFrame, key: list[str], parts: int, measure: str = "votos") -> DataFrame:
+    """Facts that only one side holds or whose ``measure`` differs, with both values; ``key`` is unique in each.
+
+    They are compared in ``parts`` tasks, whose number should grow with the facts.
+    """
     before, after = F.col(measure).cast("bigint"), F.lit(None).cast("bigint")
     both = old.select(*key, F.lit(1).alias("old"), F.lit(0).alias("new"), before.alias("votos_antes"), after.alias("votos_despues")).unionByName(
         new.select(*key, F.lit(0).alias("old"), F.lit(1).alias("new"), after.alias("votos_antes"), before.alias("votos_despues")))
-    joined = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in ("old", "new", "votos_antes", "votos_despues")])
+    joined = both.repartition(parts, *key).groupBy(*key).agg(*[F.max(c).alias(c) for c in ("old", "new", "votos_antes", "votos_despues")])
     change = F.when(F.col("old") == 0, "added").when(F.col("new") == 0, "removed").when(
         ~F.col("votos_antes").eqNullSafe(F.col("votos_despues")), "changed")
     return joined.withColumn("cambio", change).where("cambio IS NOT NULL").select(*key, "cambio", "votos_antes", "votos_despues")
@@ -41,7 +44,7 @@ def release_changes(spark: SparkSession, root: str, before: str = OLD_RELEASE, a
     def facts(moment: F.Column) -> DataFrame:
         return N.vote_facts(N.station_votes(N.clean_station_rows(rows.where(landed < moment))))
 
-    return changed_facts(facts(old), facts(new), FACT)
+    return changed_facts(facts(old), facts(new), FACT, raw.count() // N.ROWS_PER_TASK + 1)
 
 
 def published_changes(spark: SparkSession, folder: str, old: int | None = None, new: int | None = None) -> DataFrame:
@@ -57,6 +60,7 @@ def published_changes(spark: SparkSession, folder: str, old: int | None = None,
     marks = [spark.read.parquet(f"{release_folder(spark, folder, number)}/fingerprints") for number in (old, new)]
     differ = marks[0].exceptAll(marks[1]).union(marks[1].exceptAll(marks[0])).select("table", "part").distinct()
     same_dimensions = differ.where("part IS NULL").isEmpty()
+    sizes = marks[0].union(marks[1]).where("table = 'votos_territoriales'").agg(F.coalesce(F.sum("n_rows"), F.lit(0)))
     changed = differ.where("table = 'votos_territoriales'").select(F.col("part").cast("bigint").alias("eleccion_id"))
 
     def facts(number: int) -> DataFrame:
@@ -68,4 +72,5 @@ def published_changes(spark: SparkSession, folder: str, old: int | None = None,
                 .join(places.select(F.col("id").alias("territorio_id"), F.col("tipo").alias("nivel"), *N.CODES), "territorio_id")
                 .join(parties.select(F.col("id").alias("partido_id"), *N.LABELS), "partido_id"))
 
-    return changed_facts(facts(old), facts(new), ["tipo_eleccion", "fecha", "nivel", *N.CODES, *N.LABELS])
+    return changed_facts(facts(old), facts(new), ["tipo_eleccion", "fecha", "nivel", *N.CODES, *N.LABELS],
+                         sizes.first()[0] // N.ROWS_PER_TASK + 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from escrutinio.plans import national as N
-from escrutinio.plans import parties, quality
+from escrutinio.plans import changes, parties, quality
 from tests.conftest import data_root
 
 
@@ -66,3 +66,12 @@ def test_votes_with_party_ids_are_cleaned_once_and_not_moved_to_join(spark, quer
     votes = query(spark, data_root("sf0.001"))
     assert not reads_the_feed(votes)
     assert "hashpartitioning" not in votes._jdf.queryExecution().executedPlan().toString()
+
+
+def test_releases_are_compared_in_parts_that_grow_with_the_feed(spark, monkeypatch):
+    root = data_root("sf0.001")
+    expected = sorted(map(str, changes.release_changes(spark, root).collect()))
+    monkeypatch.setattr(N, "ROWS_PER_TASK", N.read_station_feed(spark, root).count() // 20)
+    compared = changes.release_changes(spark, root)
+    assert compared.rdd.getNumPartitions() >= 20
+    assert sorted(map(str, compared.collect())) == expected
