@@ -42,5 +42,5 @@ def share_changes(votes: DataFrame, turnout: DataFrame) -> DataFrame:
 def vote_swing(spark: SparkSession, root: str) -> DataFrame:
     """Change of each party's vote share per municipality since the election before."""
     rows = N.clean_station_rows(N.read_station_feed(spark, root))
-    votes = N.vote_facts(N.station_votes(rows), levels=[MUNICIPIO]).where("siglas IS NOT NULL OR denominacion IS NOT NULL")
-    return share_changes(votes, N.turnout_facts(N.station_figures(rows), levels=[MUNICIPIO]))
+    turnout, votes = N.stored_facts(rows, levels=(MUNICIPIO,), vote_levels=(MUNICIPIO,))
+    return share_changes(votes.where("siglas IS NOT NULL OR denominacion IS NOT NULL"), turnout)

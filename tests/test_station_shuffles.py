@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from escrutinio.plans import national as N
-from escrutinio.plans import changes, parties, quality
+from escrutinio.plans import changes, parties, quality, swing
 from tests.conftest import data_root
 
 
@@ -75,3 +75,7 @@ def test_releases_are_compared_in_parts_that_grow_with_the_feed(spark, monkeypat
     compared = changes.release_changes(spark, root)
     assert compared.rdd.getNumPartitions() >= 20
     assert sorted(map(str, compared.collect())) == expected
+
+
+def test_vote_swing_stores_the_facts_of_one_pass(spark):
+    assert not reads_the_feed(swing.vote_swing(spark, data_root("sf0.001")))
